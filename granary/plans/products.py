@@ -139,7 +139,7 @@ def product_data_mart(spark: SparkSession, root: str, max_missing: float = JOB_M
     df = products(spark, root)
     model = fit_data_mart(df, max_missing, min_unique)
     publish_processed_view(model, df)
-    return model.transform(df)
+    return model.transform(df).select("code", *[F.col(f"`{c}`") for c in model.candidates()])
 
 
 def processed_view(spark: SparkSession, root: str) -> DataFrame:
@@ -343,3 +343,49 @@ def clustering_model_round_trip(df: DataFrame, path: str) -> DataFrame:
     return second.select(F.lit("clustering").alias("model"), F.col("code").alias("row_key"),
                          F.col("__before").cast("double").alias("before"),
                          F.col("prediction").cast("double").alias("after"))
+
+
+def run_file_clustering(spark: SparkSession, tsv_path: str, output: str, model_path: str,
+                        max_missing: float = JOB_MAX_MISSING, min_unique: float = JOB_MIN_UNIQUE,
+                        limit: int | None = None) -> DataFrame:
+    """File variant of the clustering job.
+
+    Reads the export as typed tab-separated text, keeps the usable numeric
+    columns, fills gaps with means in each column's own type (MLlib
+    ``Imputer``), standardises, fits 11 clusters, and overwrites ``output``
+    with ``code``, ``prediction`` and the filled, unscaled features as CSV.
+    The whole fitted pipeline is saved to ``model_path``.  ``limit`` keeps
+    only that many result rows, as the earliest job stored.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import Imputer, VectorAssembler
+
+    from granary.functions.names import normalize_column_names
+    from granary.sinks.files import write_csv
+    from granary.sources.files import read_tsv_inferred
+
+    raw = normalize_column_names(read_tsv_inferred(spark, tsv_path, text_columns=("code",)))
+    verdicts = profiling.quality_filter(raw, max_missing, min_unique, exclude=KEYS)
+    kept = [v.column for v in verdicts if v.passed]
+    if not kept:
+        raise ValueError("no numeric column passes the quality rules")
+    narrow = raw.select(*KEYS, *kept).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        filled = [f"__filled_{c}" for c in kept]
+        pipeline = Pipeline(stages=[
+            Imputer(inputCols=kept, outputCols=filled, strategy="mean"),
+            VectorAssembler(inputCols=filled, outputCol="raw_features"),
+            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+            kmeans_estimator(),
+        ])
+        model = pipeline.fit(narrow)
+    finally:
+        narrow.unpersist()
+    save_model(model, model_path)
+    scored = model.transform(raw.select(*KEYS, *kept))
+    result = scored.select("code", F.col("prediction").cast("int").alias("prediction"),
+                           *[F.col(f).alias(c) for f, c in zip(filled, kept)])
+    if limit is not None:
+        result = result.limit(limit)
+    write_csv(result, output)
+    return result
