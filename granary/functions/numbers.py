@@ -17,7 +17,7 @@ def to_double_or_null(text: Column) -> Column:
     The regular expression decides what is a number before the cast, so
     the result does not depend on the cast's own leniency (``1d``, spaces).
     """
-    whole = text.rlike("^" + NUMBER_PATTERN + "$")
+    whole = text.rlike("^" + NUMBER_PATTERN + r"\z")
     return (F.when(whole, text.try_cast("double"))
             .when(F.lower(text) == "nan", F.lit(float("nan")))
             .otherwise(F.lit(None).cast("double")))

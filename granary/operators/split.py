@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 _BUCKET_HEX_DIGITS = 4
 
 
-def test_quotas(label_counts: dict, test_size: float) -> dict:
+def split_quotas(label_counts: dict, test_size: float) -> dict:
     """Test rows per label: floors of exact shares, leftovers by largest remainder."""
     total = sum(label_counts.values())
     size = Decimal(repr(test_size))

@@ -64,8 +64,12 @@ def validate(requests: DataFrame, body: str = "body", content_type: str = "conte
             .withColumn("records", F.when(F.col("status") == 200, F.size("__features")).cast("int")))
 
 
+def validate_requests_df(requests: DataFrame, key: str = "request_id") -> DataFrame:
+    return validate(requests).select(key, "status", "records")
+
+
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
-    return validate(requests_table(spark, root)).select("request_id", "status", "records")
+    return validate_requests_df(requests_table(spark, root))
 
 
 def explode_records(valid: DataFrame, key: str = "request_id") -> DataFrame:
