@@ -165,22 +165,30 @@ def unique_ratio(df: DataFrame) -> DataFrame:
     )
 
 
-def _canonical(c: Column, dt: T.DataType) -> Column:
-    """One bit pattern per value, so a hash sketch sees NaN and -0.0 once."""
+def _sketch_input(c: Column, dt: T.DataType) -> Column:
+    """A value the sketch accepts, one per distinct value of the column.
+
+    Integers go in as they are; other types as text (``Double.toString`` is
+    one-to-one), after mapping every NaN and both zeros to one value each.
+    """
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return c.cast("long")
     if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return (F.when(F.isnan(c), F.lit(float("nan")).cast(dt))
-                .when(c == 0, F.lit(0.0).cast(dt)).otherwise(c))
-    return c
+        canonical = (F.when(F.isnan(c), F.lit(float("nan")).cast(dt))
+                     .when(c == 0, F.lit(0.0).cast(dt)).otherwise(c))
+        return canonical.cast("string")
+    return c.cast("string")
 
 
-def unique_ratio_approx(df: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct-value ratio per numeric column from a HyperLogLog++ sketch.
+def unique_ratio_approx(df: DataFrame, lg_config_k: int = 14, exact_below: int = 200) -> DataFrame:
+    """Distinct-value ratio per numeric column from HyperLogLog sketches.
 
-    One scan builds a sketch per column (relative standard deviation
-    ``rsd``) and notes whether NULL occurs; NULL adds one value.  Columns
-    whose estimate is at most ``exact_below`` are then counted exactly in a
-    second, cheap aggregation (few distinct values collapse map-side), so
-    small cardinalities are exact and large ones stay within a few ``rsd``.
+    One scan builds a DataSketches HLL sketch per column (``lg_config_k``
+    14: about 0.8% relative standard error, a fixed few KB per column and
+    task, merged in a single aggregation) and notes whether NULL occurs;
+    NULL adds one value.  Columns whose estimate is at most ``exact_below``
+    are then counted exactly in a second, cheap aggregation (few distinct
+    values collapse map-side), so small cardinalities are exact.
     """
     require_rows(df)
     cols = numeric_columns(df)
@@ -190,11 +198,12 @@ def unique_ratio_approx(df: DataFrame, rsd: float = 0.01, exact_below: int = 200
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         col = F.col(f"`{c}`")
-        aggs.append(F.approx_count_distinct(_canonical(col, fields[c]), rsd).alias(f"a{i}"))
+        sketch = F.hll_sketch_agg(_sketch_input(col, fields[c]), lg_config_k)
+        aggs.append(F.hll_sketch_estimate(sketch).alias(f"a{i}"))
         aggs.append(F.max(col.isNull().cast("int")).alias(f"n{i}"))
     sketch = df.agg(*aggs).first()
     rows = int(sketch["__rows"])
-    estimates = {c: int(sketch[f"a{i}"]) + int(sketch[f"n{i}"] or 0) for i, c in enumerate(cols)}
+    estimates = {c: int(sketch[f"a{i}"] or 0) + int(sketch[f"n{i}"] or 0) for i, c in enumerate(cols)}
     small = [c for c in cols if estimates[c] <= exact_below]
     if small:
         exact = column_profile(df, small).select("column", "distinct_with_null").collect()

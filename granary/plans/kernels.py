@@ -243,9 +243,10 @@ def classifier_round_trip(spark: SparkSession, root: str, path: str) -> DataFram
     """Classifier predictions before saving (over an older model) and after reloading."""
     split = split_kernels(kernels(spark, root))
     train = split.filter(F.col("split") == "train").drop("split")
-    save_model(fit_classifier(train, LABEL, MEASURES,
-                              BoostingSettings(1, 2, 0.1, SEED)), path)
-    model = train_and_store(spark, train, path)
+    model = fit_classifier(train, LABEL, MEASURES)
+    # An older, different model (the fill stage alone) sits at the path first.
+    save_model(PipelineModel(stages=[model.stages[0]]), path)
+    save_model(model, path)
     reloaded = load_model(path)
     rows = kernels(spark, root).drop(LABEL)
     first = predict(model, rows).withColumnRenamed("prediction", "__before")

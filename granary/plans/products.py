@@ -331,7 +331,8 @@ def clustering_model_round_trip(df: DataFrame, path: str) -> DataFrame:
     ride along under temporary names), so rows are paired without a join.
     """
     model = fit_clustering(df)
-    save_model(fit_clustering(df, max_iter=1), path)
+    # An older, different model (the cleaning stage alone) sits at the path first.
+    save_model(PipelineModel(stages=[mart_of(model)]), path)
     save_model(model, path)
     reloaded = load_model(path)
     candidates = mart_of(model).candidates()

@@ -15,7 +15,7 @@ JOB_TABLES = ["food_products", "product_export_lines", "seed_kernels", "scoring_
 def row_counts(spark: SparkSession, root: str, tables: list[str] = JOB_TABLES) -> DataFrame:
     """Rows of each table, repeats included.  Parquet answers counts from
     file footers, so this reads no column data."""
-    parts = [read_table(spark, root, t).agg(F.count(F.lit(1)).alias("rows"))
+    parts = [read_table(spark, root, t, parallel=False).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(t).alias("table_name"), "rows") for t in tables]
     out = parts[0]
     for p in parts[1:]:

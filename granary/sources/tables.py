@@ -5,10 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the session has cores.
+
+    Small files scan as one task per row group, which leaves CPU-heavy row
+    work (JSON parsing, regular expressions, unpivoting) on one core.  On a
+    large table the scan already has more partitions than cores and this is
+    a no-op.  Projections and filters are still pushed into the scan below
+    the exchange, so only the needed columns move.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, root: str, name: str, parallel: bool = True) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``.
 
     Parquet keeps the scan columnar: later projections and filters are pushed
     into the reader by Catalyst, so a job only reads the columns it uses.
+    With ``parallel`` a scan with fewer partitions than cores is spread.
     """
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(df) if parallel else df

@@ -26,21 +26,21 @@ OUTPUTS = ("rows", "samples", "rejects", "stats")
 
 
 def _write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    batch = batch.persist()
+    """Parse the batch once (persisted), then write its four outputs."""
+    classified = M.classify(batch).persist()
     try:
-        classified = M.classify(batch)
-        ok = F.col("status") == "ok"
-        rows = classified.select(*M.MESSAGE_KEYS, "status",
-                                 *[F.when(ok, x).alias(n) for n, x in M.decoded_columns().items()])
-        rows.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
-        M.explode_samples(batch).write.mode("overwrite").parquet(f"{out}/samples/batch={batch_id}")
-        M.malformed(batch).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
-        n = batch.count()
+        M.consumer_rows(classified, classified=True).write.mode("overwrite").parquet(
+            f"{out}/rows/batch={batch_id}")
+        M.explode_samples(classified, classified=True).write.mode("overwrite").parquet(
+            f"{out}/samples/batch={batch_id}")
+        M.malformed(classified, classified=True).write.mode("overwrite").parquet(
+            f"{out}/rejects/batch={batch_id}")
+        n = classified.count()
         stats = batch.sparkSession.createDataFrame(
             [(batch_id, n, time.time())], "batch_id bigint, messages bigint, written_at double")
         stats.write.mode("overwrite").parquet(f"{out}/stats/batch={batch_id}")
     finally:
-        batch.unpersist()
+        classified.unpersist()
 
 
 def running_stats(spark: SparkSession, out: str, now: float | None = None) -> DataFrame:
