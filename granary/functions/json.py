@@ -64,3 +64,15 @@ def number_or_null(v: Column, *keys: str) -> Column:
     """The member as double when it is a JSON number, else NULL."""
     x = member(v, *keys)
     return F.when(is_number(x), F.try_variant_get(x, "$", "double"))
+
+
+def with_column_once(df, name: str, value: Column):
+    """Add ``name`` computed once per row, however often later steps use it.
+
+    Catalyst substitutes a projected expression into every filter and
+    projection that references it, and pushes filters below exchanges, so an
+    expensive value such as a parsed document would be recomputed for each
+    use, in the scan task.  Emitting the value from a one-element ``explode``
+    (a generator) keeps it a single evaluation, placed where it is written.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))

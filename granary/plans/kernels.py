@@ -247,7 +247,7 @@ def classifier_round_trip(spark: SparkSession, root: str, path: str) -> DataFram
     # An older, different model (the fill stage alone) sits at the path first.
     save_model(PipelineModel(stages=[model.stages[0]]), path)
     save_model(model, path)
-    reloaded = load_model(path)
+    reloaded = load_model(path, reuse=False)
     rows = kernels(spark, root).drop(LABEL)
     first = predict(model, rows).withColumnRenamed("prediction", "__before")
     second = predict(reloaded, first)

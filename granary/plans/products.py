@@ -334,7 +334,7 @@ def clustering_model_round_trip(df: DataFrame, path: str) -> DataFrame:
     # An older, different model (the cleaning stage alone) sits at the path first.
     save_model(PipelineModel(stages=[mart_of(model)]), path)
     save_model(model, path)
-    reloaded = load_model(path)
+    reloaded = load_model(path, reuse=False)
     candidates = mart_of(model).candidates()
     raw = df.select("code", *[F.col(f"`{c}`").alias(f"__raw_{c}") for c in candidates],
                     *[F.col(f"`{c}`") for c in candidates])
@@ -390,3 +390,22 @@ def run_file_clustering(spark: SparkSession, tsv_path: str, output: str, model_p
         result = result.limit(limit)
     write_csv(result, output)
     return result
+
+
+def latest_versions(df: DataFrame, key: str = "code", version: str = "last_modified_t") -> DataFrame:
+    """One row per key: the record with the latest ``version``.
+
+    A plain aggregation of ``max(struct(version, ...))``: partial maxima are
+    taken map-side, so a key repeated a million times still sends one row
+    per task.  Ties on ``version`` go to the larger remaining values, so the
+    choice is deterministic; exact repeats collapse to one row.
+    """
+    others = [c for c in df.columns if c not in (key, version)]
+    best = F.max(F.struct(F.col(version), *[F.col(f"`{c}`") for c in others])).alias("__best")
+    return df.groupBy(key).agg(best).select(
+        key, *[F.col(f"__best.`{c}`").alias(c) for c in [version] + others]).select(*df.columns)
+
+
+def latest_product_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Each product code once, as its most recently modified record."""
+    return latest_versions(products(spark, root))

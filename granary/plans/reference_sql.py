@@ -35,6 +35,7 @@ _STATEMENTS = {
     "word_count_job": "word_count",
     "top_words": "top_words",
     "validate_requests": "validate_requests",
+    "latest_product_versions": "latest_product_versions",
 }
 
 

@@ -49,8 +49,7 @@ def _record_ok(e):
 
 def validate(requests: DataFrame, body: str = "body", content_type: str = "content_type") -> DataFrame:
     """Add ``status``, ``records`` (when 200) and the parsed ``__features`` array."""
-    v = F.try_parse_json(F.col(body))
-    parsed = requests.withColumn("__v", v)
+    parsed = J.with_column_once(requests, "__v", F.try_parse_json(F.col(body)))
     features = J.member(F.col("__v"), "features")
     arr = J.as_array(features)
     usable = (F.size(arr) > 0) & F.forall(arr, _record_ok)
@@ -59,7 +58,7 @@ def validate(requests: DataFrame, body: str = "body", content_type: str = "conte
               .when(features.isNull(), 400)
               .when(~F.coalesce(usable, F.lit(False)), 500)
               .otherwise(200))
-    return (parsed.withColumn("status", status.cast("int"))
+    return (J.with_column_once(parsed, "status", status.cast("int"))
             .withColumn("__features", F.when(F.col("status") == 200, arr))
             .withColumn("records", F.when(F.col("status") == 200, F.size("__features")).cast("int")))
 

@@ -1,14 +1,27 @@
-"""Model storage: whole pipelines saved over older ones and loaded back."""
+"""Model storage: whole pipelines saved over older ones and loaded back.
+
+A scoring job loads its model once; loaded pipelines are kept per path in
+this process, and saving to a path drops the kept copy so the next load
+reads the new model.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 
+_LOADED: dict[str, PipelineModel] = {}
+
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Store the whole fitted pipeline, replacing any model at ``path``."""
+    _LOADED.pop(path, None)
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, reuse: bool = True) -> PipelineModel:
+    """Load the pipeline at ``path``; ``reuse`` returns this process's copy if loaded."""
+    if reuse and path in _LOADED:
+        return _LOADED[path]
+    model = PipelineModel.load(path)
+    _LOADED[path] = model
+    return model
