@@ -3,7 +3,7 @@
 The test side holds ``ceil(test_size * rows)`` rows, shared among labels by
 largest remainder of ``label_rows * test_size`` (ties to the smaller
 label).  Within a label, rows are ranked by ``md5("<seed>:<key>")`` then by
-key, and the first rows of that order go to test, so the choice depends
+key (then by a hash of the whole row), and the first rows of that order go to test, so the choice depends
 only on the seed and the keys, never on partitioning.
 
 Ranking a whole label in one window would put a third of the table in one
@@ -86,7 +86,9 @@ def stratified_split(df: DataFrame, label_col: str, key_col: str, test_size: flo
     decided = placed.filter(F.col("__b") != F.col("__cut")).withColumn(
         split_col, F.when(F.col("__b") < F.col("__cut"), F.lit("test")).otherwise(F.lit("train")))
     at_cut = placed.filter(F.col("__b") == F.col("__cut"))
-    rank = F.row_number().over(Window.partitionBy(label_col).orderBy("__h", key_col))
+    # Rows sharing a key (if any) are ordered by a hash of the whole row.
+    whole_row = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    rank = F.row_number().over(Window.partitionBy(label_col).orderBy("__h", key_col, whole_row))
     ranked = at_cut.withColumn(split_col, F.when(
         rank <= F.col("__q") - F.col("__before"), F.lit("test")).otherwise(F.lit("train")))
     helper = ["__h", "__b", "__cut", "__before", "__q"]
