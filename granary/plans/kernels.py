@@ -223,9 +223,8 @@ def batch_predict(spark: SparkSession, root: str) -> DataFrame:
 def log_predictions(store: TableStore, scored: DataFrame, result_col: str = "prediction") -> None:
     """Append features and predicted class to ``model_predictions`` in one commit."""
     store.create_if_absent("model_predictions", prediction_log_schema())
-    start = store.max_id("model_predictions")
     rows = scored.select(*MEASURES, F.col(result_col).cast("int").alias("result"))
-    store.append("model_predictions", with_serial_id(rows, start))
+    store.append_with_ids("model_predictions", rows)
 
 
 def seed_batch_scoring(spark: SparkSession, root: str) -> DataFrame:

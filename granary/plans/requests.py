@@ -71,12 +71,15 @@ def validate_requests(spark: SparkSession, root: str) -> DataFrame:
     return validate_requests_df(requests_table(spark, root))
 
 
+def _records(rows, rec: str = "__rec"):
+    return [J.number_or_null(F.col(rec), k).alias(KEY_TO_COLUMN[k]) for k in RECORD_KEYS]
+
+
 def explode_records(valid: DataFrame, key: str = "request_id") -> DataFrame:
     """One row per record of each valid request: key, position, the seven measures."""
     rows = valid.filter(F.col("status") == 200).select(
         key, F.posexplode("__features").alias("__pos", "__rec"))
-    return rows.select(key, "__pos", *[
-        J.number_or_null(F.col("__rec"), k).alias(KEY_TO_COLUMN[k]) for k in RECORD_KEYS])
+    return rows.select(key, "__pos", *_records(rows))
 
 
 def gather_predictions(scored: DataFrame, key: str = "request_id",
@@ -91,29 +94,62 @@ def score_valid(model: PipelineModel, validated: DataFrame, key: str = "request_
     return gather_predictions(model.transform(explode_records(validated, key)), key)
 
 
-def answer(model: PipelineModel, requests: DataFrame, key: str = "request_id") -> DataFrame:
-    """The service's answer to every request: status, predictions or error text."""
-    validated = validate(requests).select(key, "status", "__features")
-    ok = score_valid(model, validated, key).select(
-        key, F.lit(200).alias("status"), "predictions", F.lit(None).cast("string").alias("error"))
-    bad = validated.filter(F.col("status") != 200).select(
-        key, "status", F.lit(None).cast("array<array<int>>").alias("predictions"),
-        F.when(F.col("status") == 400, F.lit(BAD_INPUT)).otherwise(F.lit(CANNOT_SCORE)).alias("error"))
-    return ok.unionByName(bad)
+def expected_labels_column(v):
+    """The body's ``Type`` as ``array<array<int>>``; an empty array when absent."""
+    typed = F.try_variant_get(v, J.key_path("Type"), "array<array<int>>")
+    return F.coalesce(typed, F.array().cast("array<array<int>>"))
+
+
+def answer(model: PipelineModel, requests: DataFrame, key: str = "request_id",
+           with_expected: bool = False) -> DataFrame:
+    """The service's answer to every request: status, predictions or error text.
+
+    One pass: each body is parsed once, exploded to its records (a rejected
+    request keeps one empty row), scored, and gathered back per request.
+    With ``with_expected`` the body's expected labels ride along on the
+    first record only, so large label lists are not copied per record.
+    """
+    validated = validate(requests)
+    extra = [F.when(F.col("status") == 200, expected_labels_column(F.col("__v"))).alias("__exp")] \
+        if with_expected else []
+    rows = validated.select(key, "status", *extra,
+                            F.posexplode_outer("__features").alias("__pos", "__rec"))
+    if with_expected:
+        rows = rows.withColumn("__exp", F.when(F.col("__pos") == 0, F.col("__exp")))
+    scored = model.transform(rows.select(key, "status", "__pos", *(["__exp"] if with_expected else []),
+                                         *_records(rows)))
+    ok = F.col("status") == 200
+    aggs = [F.max("status").alias("status"),
+            F.array_sort(F.collect_list(F.when(ok, F.struct("__pos", F.col("prediction").alias("p")))))
+            .alias("__ps")]
+    if with_expected:
+        aggs.append(F.max("__exp").alias("expected"))
+    grouped = scored.groupBy(key).agg(*aggs)
+    status = F.col("status")
+    out = [key, status.cast("int").alias("status"),
+           F.when(status == 200, F.transform("__ps", lambda s: F.array(s["p"].cast("int"))))
+           .alias("predictions"),
+           F.when(status == 400, F.lit(BAD_INPUT)).when(status == 500, F.lit(CANNOT_SCORE))
+           .alias("error")]
+    if with_expected:
+        out.append("expected")
+    return grouped.select(*out)
 
 
 def expected_labels(requests: DataFrame, body: str = "body") -> DataFrame:
     """The body's ``Type`` as ``array<array<int>>``; an empty array when absent."""
-    v = F.try_parse_json(F.col(body))
-    typed = F.try_variant_get(v, J.key_path("Type"), "array<array<int>>")
-    return requests.withColumn("expected", F.coalesce(typed, F.array().cast("array<array<int>>")))
+    return requests.withColumn("expected", expected_labels_column(F.try_parse_json(F.col(body))))
 
 
 def label_check(predictions: DataFrame, requests: DataFrame, key: str = "request_id") -> DataFrame:
     """Per scored request: expected labels, predictions, and whether they match in order."""
     expected = expected_labels(requests).select(key, "expected")
-    joined = predictions.join(expected, key, "inner")
-    return joined.select(key, "expected", "predictions",
+    return matches(predictions.join(expected, key, "inner"), key)
+
+
+def matches(scored: DataFrame, key: str = "request_id") -> DataFrame:
+    """Add whether predictions equal the expected labels element by element."""
+    return scored.select(key, "expected", "predictions",
                          F.coalesce(F.col("predictions") == F.col("expected"), F.lit(False))
                          .alias("matches"))
 
@@ -124,8 +160,8 @@ def _model(spark: SparkSession, root: str) -> PipelineModel:
 
 
 def score_requests(spark: SparkSession, root: str) -> DataFrame:
-    model = _model(spark, root)
-    return score_valid(model, validate(requests_table(spark, root)))
+    answers = answer(_model(spark, root), requests_table(spark, root))
+    return answers.filter(F.col("status") == 200).select("request_id", "predictions")
 
 
 def scoring_request_service(spark: SparkSession, root: str) -> DataFrame:
@@ -134,9 +170,8 @@ def scoring_request_service(spark: SparkSession, root: str) -> DataFrame:
 
 def smoke_label_check(spark: SparkSession, root: str) -> DataFrame:
     """Returned predictions against the labels each request carries, without failing."""
-    requests = requests_table(spark, root)
-    answers = answer(_model(spark, root), requests).filter(F.col("status") == 200)
-    return label_check(answers.select("request_id", "predictions"), requests)
+    answers = answer(_model(spark, root), requests_table(spark, root), with_expected=True)
+    return matches(answers.filter(F.col("status") == 200))
 
 
 REQUEST_FILE_SCHEMA = ("array<struct<Area:double,Perimeter:double,Compactness:double,"

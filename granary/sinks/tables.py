@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from granary.session import list_dir, path_exists
+from granary.session import list_dir, path_exists, read_text_file, write_text_file
 
 
 class TableStore:
@@ -105,8 +105,35 @@ class TableStore:
         self._write(aligned, name, newest + 1, 0)
 
     def max_id(self, name: str, id_col: str = "id") -> int:
-        row = self.read(name).agg(F.max(id_col).alias("m")).first()
-        return int(row["m"]) if row and row["m"] is not None else 0
+        """Largest id in the current version (0 when empty).
+
+        Each part written by :meth:`append_with_ids` records its largest id in
+        a small marker file, so this reads one marker per part instead of
+        scanning the table; a part without a marker is scanned once.
+        """
+        v = self._current(name)
+        if v is None:
+            raise ValueError(f"table {name} does not exist")
+        best = 0
+        for part in self._committed(name, v):
+            marker = f"{part}/_max_{id_col}"
+            if path_exists(self.spark, marker):
+                value = int(read_text_file(self.spark, marker))
+            else:
+                row = self.spark.read.parquet(part).agg(F.max(id_col).alias("m")).first()
+                value = int(row["m"]) if row and row["m"] is not None else 0
+            best = max(best, value)
+        return best
+
+    def append_with_ids(self, name: str, rows: DataFrame, id_col: str = "id") -> None:
+        """Append ``rows`` under fresh distinct ids above every existing one."""
+        start = self.max_id(name, id_col)
+        self.append(name, with_serial_id(rows, start, id_col))
+        v = self._current(name)
+        last = self._committed(name, v)[-1]
+        row = self.spark.read.parquet(last).agg(F.max(id_col).alias("m")).first()
+        top = int(row["m"]) if row and row["m"] is not None else start
+        write_text_file(self.spark, f"{last}/_max_{id_col}", str(top))
 
 
 def with_serial_id(df: DataFrame, start: int, id_col: str = "id") -> DataFrame:
