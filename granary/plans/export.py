@@ -99,3 +99,49 @@ def export_load_report(spark: SparkSession, root: str) -> DataFrame:
         F.col(c) if c == "code" else F.col(c).cast("double").alias(c) for c in loaded.columns]),
         _store(spark))
     return load_report(stored)
+
+
+def tsv_ingest_error_budget(spark: SparkSession, root: str, names: list[str] | None = None,
+                            max_errors: int = 1000, max_ratio: float = 0.01) -> DataFrame:
+    """Strict load of ``code`` and the measures: malformed rows skipped within a budget.
+
+    A line whose field count differs from its header is malformed; the load
+    fails when malformed rows exceed both 1000 rows and 1% of the lines.
+    Numbers that are not wholly numbers are NULL; ``code`` is repaired UTF-8.
+    """
+    chosen = ["code"] + (names if names is not None else DEFAULT_MEASURES)
+    loaded = export.load_strict(export_lines(spark, root), chosen)
+    return export.enforce_error_budget(loaded, max_errors, max_ratio)
+
+
+def product_table_schemas(names: list[str]) -> tuple[T.StructType, T.StructType]:
+    """``products``: code text and the other names as floats; ``predicts`` adds ``prediction``."""
+    from granary.functions.names import database_name
+    cols = [database_name(n) for n in names if database_name(n) != "code"]
+    products = T.StructType([T.StructField("code", T.StringType())]
+                            + [T.StructField(c, T.FloatType()) for c in cols])
+    predicts = T.StructType(products.fields + [T.StructField("prediction", T.FloatType())])
+    return products, predicts
+
+
+def table_create_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Create the products and predicts tables from the configured columns, load, create again.
+
+    The second creation finds the tables and leaves their rows alone.
+    Returns every column of both tables with its type and the table's rows.
+    """
+    store = _store(spark)
+    products, predicts = product_table_schemas(DEFAULT_MEASURES)
+    store.create_if_absent("products", products)
+    store.create_if_absent("predicts", predicts)
+    loaded = export.load_by_name(export_lines(spark, root), None, DEFAULT_MEASURES)
+    store.append("products", loaded)
+    store.create_if_absent("products", products)
+    store.create_if_absent("predicts", predicts)
+    out = []
+    for name in ("products", "predicts"):
+        table = store.read(name)
+        rows = table.count()
+        out += [(name, i + 1, f.name, f.dataType.simpleString(), rows)
+                for i, f in enumerate(table.schema.fields)]
+    return spark.createDataFrame(out, "table_name string, position int, column string, type string, rows bigint")

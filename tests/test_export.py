@@ -187,3 +187,41 @@ def test_field_queries_match_python_on_table(spark, mid_root):
         fields = text.split("\t")
         want_brand = fields[18] if len(fields) > 18 and fields[18] != "" else None
         assert brands[r["line_id"]] == want_brand
+
+
+def test_strict_ingest_matches_python(spark, mid_root):
+    got = {r["code"]: r for r in E.tsv_ingest_error_budget(spark, mid_root).collect()}
+    lines = E.export_lines(spark, mid_root).orderBy("file_name", "line_no").collect()
+    headers = {}
+    want_rows = 0
+    for r in lines:
+        text = bytes(r["line"]).decode("utf-8", "replace")
+        text = text[:-1] if text.endswith("\r") else text
+        fields = text.split("\t")
+        if r["line_no"] == 1:
+            headers[r["file_name"]] = [f.lstrip("﻿").replace("-", "_").lower() for f in fields]
+            continue
+        head = headers[r["file_name"]]
+        if len(fields) != len(head):
+            continue
+        want_rows += 1
+        raw = fields[head.index("fat_100g")]
+        code = fields[0]
+        if "�" in code or code not in got:
+            continue
+        want = py_strict(raw)
+        value = got[code]["fat_100g"]
+        assert (value is None and want is None) or value == want or (
+            want is not None and math.isnan(want) and math.isnan(value))
+    assert E.tsv_ingest_error_budget(spark, mid_root).count() == want_rows
+
+
+def test_error_budget_fails_when_both_limits_are_exceeded(spark):
+    # Made up for the test: one good and two short data lines.
+    rows = [("f", 1, b"code\tfat_100g"), ("f", 2, b"1\t2.5"), ("f", 3, b"2"), ("f", 4, b"")]
+    lines = _lines_df(spark, rows)
+    loaded = export.load_strict(lines, ["code", "fat_100g"])
+    assert export.enforce_error_budget(loaded, 5, 0.01).count() == 1
+    assert export.enforce_error_budget(loaded, 0, 0.9).count() == 1
+    with pytest.raises(ValueError):
+        export.enforce_error_budget(loaded, 1, 0.5)
