@@ -22,6 +22,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.sources.tables import broadcast_if_small
+
 _BUCKET_HEX_DIGITS = 4
 
 
@@ -81,8 +83,8 @@ def stratified_split(df: DataFrame, label_col: str, key_col: str, test_size: flo
                    F.when(F.col("c.__q") > 0, F.col("c.__b")).otherwise(F.lit(-1)).alias("__cut"),
                    (F.col("c.__cum") - F.col("c.__n")).alias("__before"),
                    F.col("c.__q").alias("__q")))
-    # One row per label: small enough to broadcast whatever the table size.
-    placed = _join_on_label(hashed, F.broadcast(cut), label_col, "left")
+    # One row per label: broadcast unless the labels are unexpectedly many.
+    placed = _join_on_label(hashed, broadcast_if_small(cut), label_col, "left")
     decided = placed.filter(F.col("__b") != F.col("__cut")).withColumn(
         split_col, F.when(F.col("__b") < F.col("__cut"), F.lit("test")).otherwise(F.lit("train")))
     at_cut = placed.filter(F.col("__b") == F.col("__cut"))

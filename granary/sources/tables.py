@@ -29,3 +29,22 @@ def read_table(spark: SparkSession, root: str, name: str, parallel: bool = True)
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     return spread(df) if parallel else df
+
+
+# Rows a side table may hold and still be broadcast to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    Spark's static size estimate of a filtered or aggregated side is often
+    the size of the whole input, so a small side would otherwise be joined
+    by shuffling the large one.  Counting the side first (one cheap job over
+    a small result) proves the bound; past it the join stays a shuffle join,
+    where adaptive execution splits skewed keys.
+    """
+    from pyspark.sql import functions as F
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
