@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import time
-import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -239,10 +238,13 @@ def seed_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classifier_round_trip(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Classifier predictions before saving (over an older model) and after reloading."""
-    split = materialize_split(spark, kernels(spark, root))
-    train = split.filter(F.col("split") == "train").drop("split")
-    model = fit_classifier(train, LABEL, MEASURES)
+    """Classifier predictions before saving (over an older model) and after reloading.
+
+    The model is the session's stored classifier (trained on the train split
+    once); it is saved at ``path`` over an older, different model and loaded
+    back from disk.
+    """
+    model = load_model(stored_classifier(spark, root))
     # An older, different model (the fill stage alone) sits at the path first.
     save_model(PipelineModel(stages=[model.stages[0]]), path)
     save_model(model, path)
@@ -254,8 +256,3 @@ def classifier_round_trip(spark: SparkSession, root: str, path: str) -> DataFram
                          F.col(KEY).cast("string").alias("row_key"),
                          F.col("__before").cast("double").alias("before"),
                          F.col("prediction").cast("double").alias("after"))
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex
-

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from granary.operators.kmeans import assign_nearest
 from granary.plans import products as P
