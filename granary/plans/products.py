@@ -21,7 +21,7 @@ from granary.functions.names import configured_columns
 from granary.operators import impute, profiling, scaling
 from granary.operators.datamart import ProductDataMart, ProductDataMartModel
 from granary.operators.kmeans import assign_nearest, cluster_sizes, kmeans_estimator
-from granary.session import work_path
+from granary.session import fresh_path, modified_at, work_path
 from granary.sinks.models import load_model, save_model
 from granary.sinks.tables import TableStore
 from granary.sources.tables import read_table
@@ -190,6 +190,27 @@ def fit_clustering(df: DataFrame, max_missing: float = JOB_MAX_MISSING,
     return PipelineModel(stages=[mart, scaler, km])
 
 
+_CLUSTERING: dict[tuple, str] = {}
+
+
+def clustering_model(spark: SparkSession, root: str, max_missing: float = JOB_MAX_MISSING,
+                     min_unique: float = JOB_MIN_UNIQUE) -> PipelineModel:
+    """The clustering of ``root``'s products, fitted once per session and table version.
+
+    The fitted pipeline is saved under the work folder; later queries over
+    the same, unchanged table load it instead of fitting again.
+    """
+    table = f"{root.rstrip('/')}/{PRODUCTS}.parquet"
+    key = (id(spark), table, modified_at(spark, table), max_missing, min_unique)
+    path = _CLUSTERING.get(key)
+    if path is None:
+        model = fit_clustering(products(spark, root), max_missing, min_unique)
+        path = fresh_path(spark, "models", "clustering")
+        save_model(model, path)
+        _CLUSTERING[key] = path
+    return load_model(path)
+
+
 def mart_of(model: PipelineModel) -> ProductDataMartModel:
     return model.stages[0]
 
@@ -246,8 +267,7 @@ def product_clustering_table(spark: SparkSession, root: str) -> DataFrame:
 
 def result_projection(spark: SparkSession, root: str) -> DataFrame:
     """The stored shape of a clustering run (same rows as the table job)."""
-    df = products(spark, root)
-    return apply_clustering(fit_clustering(df), df)
+    return apply_clustering(clustering_model(spark, root), products(spark, root))
 
 
 def result_limit(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -256,8 +276,7 @@ def result_limit(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def cluster_sizes_query(spark: SparkSession, root: str) -> DataFrame:
-    df = products(spark, root)
-    return cluster_sizes(apply_clustering(fit_clustering(df), df))
+    return cluster_sizes(apply_clustering(clustering_model(spark, root), products(spark, root)))
 
 
 def clustering_run_report(spark: SparkSession, root: str) -> DataFrame:
@@ -279,7 +298,7 @@ def jdbc_append(spark: SparkSession, root: str) -> DataFrame:
     """A clustering run's rows appended twice (a rerun) to an empty predicts table."""
     df = products(spark, root)
     store = _job_store(spark, "append-db")
-    model = fit_clustering(df)
+    model = clustering_model(spark, root)
     result = apply_clustering(model, df)
     store.create_if_absent(PREDICTS_TABLE, predicts_schema(mart_of(model).candidates()))
     store.append(PREDICTS_TABLE, result)
@@ -290,7 +309,7 @@ def jdbc_append(spark: SparkSession, root: str) -> DataFrame:
 def kmeans_fit(spark: SparkSession, root: str) -> DataFrame:
     """The fitted centres (standardised units) with the number of rows nearest each."""
     df = products(spark, root)
-    model = fit_clustering(df)
+    model = clustering_model(spark, root)
     km = model.stages[2]
     centres = [(i, [float(x) for x in c]) for i, c in enumerate(km.clusterCenters())]
     sizes = (model.transform(df).groupBy("prediction").agg(F.count(F.lit(1)).alias("size")))
@@ -315,21 +334,23 @@ def kmeans_assign(spark: SparkSession, root: str, centres=None) -> DataFrame:
 def usable_columns_cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Which numeric columns are usable, and how large are the 11 clusters they form."""
     df = products(spark, root)
-    model = fit_clustering(df)
+    model = clustering_model(spark, root)
     kept = ",".join(mart_of(model).kept())
     sizes = model.transform(df).groupBy("prediction").agg(F.count(F.lit(1)).alias("rows"))
     return sizes.select(F.col("prediction").cast("int").alias("cluster"), "rows",
                         F.lit(kept).alias("kept")).orderBy("cluster")
 
 
-def clustering_model_round_trip(df: DataFrame, path: str) -> DataFrame:
+def clustering_model_round_trip(df: DataFrame, path: str,
+                                model: PipelineModel | None = None) -> DataFrame:
     """Predictions of the whole clustering model before saving and after reloading.
 
-    The model is saved over an older one at ``path`` and loaded back.  Both
+    The model (fitted on ``df`` unless given) is saved over an older one at
+    ``path`` and loaded back.  Both
     predictions are computed in one pass over the same rows (the raw values
     ride along under temporary names), so rows are paired without a join.
     """
-    model = fit_clustering(df)
+    model = model if model is not None else fit_clustering(df)
     # An older, different model (the cleaning stage alone) sits at the path first.
     save_model(PipelineModel(stages=[mart_of(model)]), path)
     save_model(model, path)

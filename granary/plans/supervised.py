@@ -65,6 +65,7 @@ def train_score_log(spark: SparkSession, root: str) -> DataFrame:
 def model_save_load(spark: SparkSession, root: str) -> DataFrame:
     """Both models saved over older ones, reloaded, and scored before and after."""
     clustering = P.clustering_model_round_trip(P.products(spark, root),
-                                               fresh_path(spark, "models", "clustering"))
+                                               fresh_path(spark, "models", "clustering"),
+                                               P.clustering_model(spark, root))
     classifier = K.classifier_round_trip(spark, root, fresh_path(spark, "models", "classifier"))
     return clustering.unionByName(classifier)

@@ -85,3 +85,11 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """Modification time of ``path`` in milliseconds (0 when absent)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getFileStatus(hpath).getModificationTime())
