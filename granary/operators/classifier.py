@@ -30,8 +30,9 @@ class BoostingSettings:
     seed: int
 
 
-# The reference training settings: 1000 rounds, depth 5, learning rate 0.01, seed 42.
-REFERENCE_SETTINGS = BoostingSettings(max_iter=1000, max_depth=5, step_size=0.01, seed=42)
+# The full training settings of the classification job: 1000 rounds, depth 5,
+# learning rate 0.01, seed 42.
+FULL_SETTINGS = BoostingSettings(max_iter=1000, max_depth=5, step_size=0.01, seed=42)
 # The same trees with fewer rounds, for interactive jobs.  Spark weighs the
 # first tree fully and later ones by the learning rate, so a handful of
 # rounds already gives the depth-5 trees' accuracy.

@@ -1,6 +1,6 @@
 """Named tables stored as versioned Parquet folders under one root.
 
-This is the stand-in for the relational tables the jobs fill (``products``,
+These tables play the part of the relational tables the jobs fill (``products``,
 ``predicts``, ``train_data``, ``test_data``, ``model_predictions``).  Each
 table is a folder of versions; a version becomes visible only when its
 write job has committed (Spark writes ``_SUCCESS`` last), and readers take
