@@ -16,6 +16,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from granary.plans import messages as M
 from granary.session import list_dir, path_exists, read_text_file, write_text_file
@@ -66,33 +67,80 @@ def read_output(spark: SparkSession, out: str, name: str) -> DataFrame | None:
     return _read_output(spark, out, name)
 
 
+class ProgressReporter(StreamingQueryListener):
+    """Logs the running message count and rate every ``interval`` seconds.
+
+    Spark sends progress events after every trigger and, while the stream is
+    idle, at a fixed pace, so reports keep coming when no message arrives.
+    ``base`` carries the count stored before a restart; ``started`` is the
+    first start's wall-clock time.
+    """
+
+    def __init__(self, base: int, started: float, interval: float = 60.0):
+        self.base, self.started, self.interval = base, started, interval
+        self.seen = 0
+        self.last_report = time.time()
+        self.query_id = None
+
+    def running(self) -> tuple[int, float]:
+        total = self.base + self.seen
+        return total, total / max(time.time() - self.started, 1e-9)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if self.query_id is not None and str(progress.id) != self.query_id:
+            return
+        self.seen += int(progress.numInputRows or 0)
+        if time.time() - self.last_report >= self.interval:
+            self.last_report = time.time()
+            total, rate = self.running()
+            log.info("consumed %d messages, %.2f per second", total, rate)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 def run_consumer(source: DataFrame, out: str, checkpoint: str, *, available_now: bool = False,
-                 report_every: str = "60 seconds", timeout: float | None = None) -> None:
+                 report_seconds: int = 60, timeout: float | None = None) -> None:
     """Consume ``source`` (a streaming message DataFrame) into ``out``.
 
     With ``available_now`` the query drains what is there and stops (a
-    catch-up run); otherwise it triggers every ``report_every`` and logs the
-    running count and rate after each batch until stopped.  Count and
+    catch-up run); otherwise it triggers every ``report_seconds``.  A
+    :class:`ProgressReporter` logs the running count and rate every
+    ``report_seconds`` from Spark's progress events, idle or not; count and
     elapsed time are logged again at shutdown.
     """
     spark = source.sparkSession
     if not path_exists(spark, f"{out}/started_at"):
         write_text_file(spark, f"{out}/started_at", repr(time.time()))
+    before = running_stats(spark, out).first()
+    started = float(read_text_file(spark, f"{out}/started_at"))
+    reporter = ProgressReporter(int(before["messages"]), started, float(report_seconds))
+    spark.streams.addListener(reporter)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, batch_id, out)
-        stats = running_stats(spark, out).first()
-        log.info("consumed %d messages, %.2f per second", stats["messages"], stats["per_second"])
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=report_every)
+        writer.trigger(processingTime=f"{int(report_seconds)} seconds")
     query = writer.start()
+    reporter.query_id = str(query.id)
     try:
-        query.awaitTermination(timeout) if timeout else query.awaitTermination()
+        if timeout:
+            query.awaitTermination(timeout)
+        else:
+            query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
+        spark.streams.removeListener(reporter)
         stats = running_stats(spark, out).first()
         log.info("shutdown: %d messages in %.1f seconds", stats["messages"], stats["elapsed_seconds"])
 

@@ -55,3 +55,19 @@ def test_publish_then_read_back(spark, tmp_path):
     back = spark.read.parquet(topic)
     assert back.count() == 4 and back.select("offset").distinct().count() == 4
     assert back.filter(F.col("key").isNotNull()).count() == 0
+
+
+def test_reporter_counts_progress_across_restarts(caplog):
+    import logging
+    from types import SimpleNamespace
+
+    from granary.streaming.consumer import ProgressReporter
+
+    reporter = ProgressReporter(base=10, started=0.0, interval=0.0)
+    reporter.query_id = "q1"
+    with caplog.at_level(logging.INFO, logger="granary.streaming.consumer"):
+        for n in (5, 0, 7):
+            reporter.onQueryProgress(SimpleNamespace(progress=SimpleNamespace(id="q1", numInputRows=n)))
+        reporter.onQueryProgress(SimpleNamespace(progress=SimpleNamespace(id="other", numInputRows=99)))
+    assert reporter.running()[0] == 22
+    assert sum("consumed" in m for m in caplog.messages) == 3
