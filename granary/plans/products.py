@@ -333,12 +333,7 @@ def kmeans_assign(spark: SparkSession, root: str, centres=None) -> DataFrame:
 
 def usable_columns_cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Which numeric columns are usable, and how large are the 11 clusters they form."""
-    df = products(spark, root)
-    model = clustering_model(spark, root)
-    kept = ",".join(mart_of(model).kept())
-    sizes = model.transform(df).groupBy("prediction").agg(F.count(F.lit(1)).alias("rows"))
-    return sizes.select(F.col("prediction").cast("int").alias("cluster"), "rows",
-                        F.lit(kept).alias("kept")).orderBy("cluster")
+    return cluster_size_table(clustering_model(spark, root), products(spark, root))
 
 
 def clustering_model_round_trip(df: DataFrame, path: str,
@@ -429,3 +424,21 @@ def latest_versions(df: DataFrame, key: str = "code", version: str = "last_modif
 def latest_product_versions(spark: SparkSession, root: str) -> DataFrame:
     """Each product code once, as its most recently modified record."""
     return latest_versions(products(spark, root))
+
+
+def cluster_size_table(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Rows per cluster id with the kept column list, ascending by id."""
+    kept = ",".join(mart_of(model).kept())
+    sizes = model.transform(df).groupBy("prediction").agg(F.count(F.lit(1)).alias("rows"))
+    return sizes.select(F.col("prediction").cast("int").alias("cluster"), "rows",
+                        F.lit(kept).alias("kept")).orderBy("cluster")
+
+
+def clustering_on_latest_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The clustering fitted on each code's latest record only, with its cluster sizes.
+
+    Repeated codes with older measures would otherwise weigh twice in the
+    profile, the means and the centres.
+    """
+    latest = latest_versions(products(spark, root))
+    return cluster_size_table(fit_clustering(latest), latest)

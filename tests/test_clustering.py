@@ -54,3 +54,10 @@ def test_assign_nearest_ties_to_smaller_id(spark):
     got = {r["code"]: r["cluster"] for r in
            assign_nearest(df, ["x"], [(1, [1.0]), (0, [-1.0]), (2, [3.0])]).collect()}
     assert got["a"] == 0 and got["b"] == 1
+
+
+def test_clustering_on_latest_versions_counts_each_code_once(spark, small_root):
+    rows = P.clustering_on_latest_versions(spark, small_root).collect()
+    codes = P.products(spark, small_root).select("code").distinct().count()
+    assert sum(r["rows"] for r in rows) == codes and len(rows) <= 11
+    assert len({r["kept"] for r in rows}) == 1
