@@ -43,3 +43,28 @@ def test_csv_round_trip_of_awkward_words(spark, tmp_path):
     back = {(r["word"] or ""): r["count"] for r in read_csv_text(spark, out).collect()}
     want = {r["word"]: str(r["count"]) for r in T.word_count(df).collect()}
     assert back == want and "stale" not in back
+
+
+def test_split_laws_hold_for_arbitrary_lines(spark):
+    from collections import Counter
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from([" ", "  ", "\t", "a", "B", ",", ".", "é", "é", "語", "x y"])
+    lines_strategy = st.lists(st.lists(alphabet, max_size=12).map("".join), min_size=1, max_size=8)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(lines_strategy)
+    def check(values):
+        df = _lines(spark, values)
+        toks = T.tokenize_on_space(df).collect()
+        for lid, value in enumerate(values):
+            words = [r["word"] for r in sorted((t for t in toks if t["line_id"] == lid),
+                                               key=lambda r: r["position"])]
+            assert " ".join(words) == value
+        counts = {r["word"]: r["count"] for r in T.word_count(df).collect()}
+        want = Counter(w for v in values for w in v.split(" "))
+        assert counts == dict(want)
+
+    check()
