@@ -36,3 +36,8 @@ def to_float_prefix(text: Column) -> Column:
 def empty_to_null(text: Column) -> Column:
     """The empty string becomes NULL; anything else (spaces too) is kept."""
     return F.nullif(text, F.lit(""))
+
+
+def prediction_to_float(prediction: Column) -> Column:
+    """The cluster id as ``float``, the type the stored result tables use."""
+    return prediction.cast("float")

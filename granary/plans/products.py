@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from granary.functions.names import configured_columns
+from granary.functions.numbers import prediction_to_float
 from granary.operators import impute, profiling, scaling
 from granary.operators.datamart import ProductDataMart, ProductDataMartModel
 from granary.operators.kmeans import assign_nearest, cluster_sizes, kmeans_estimator
@@ -219,7 +220,7 @@ def apply_clustering(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Stored shape: code, prediction as float, imputed unscaled candidates."""
     mart = mart_of(model)
     scored = model.transform(df)
-    return scored.select("code", F.col("prediction").cast("float").alias("prediction"),
+    return scored.select("code", prediction_to_float(F.col("prediction")).alias("prediction"),
                          *[F.col(f"`{c}`") for c in mart.candidates()])
 
 

@@ -20,9 +20,11 @@ _STATEMENTS = {
     "select_configured_columns": "select_configured_columns",
     "impute_global_mean": "impute_global_mean",
     "impute_mean_typed": "impute_mean_typed",
+    "impute_mean": "impute_mean_typed",
     "standard_scale": "standard_scale",
     "kmeans_assign": "kmeans_assign",
     "product_data_mart": "clean_products",
+    "data_mart": "clean_products",
     "processed_view": "clean_products",
     "quality_column_filter": "quality_column_filter",
     "row_counts": "row_counts",
