@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the session has cores.
+# Largest input (by the plan's size estimate) that is worth spreading.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Round-robin a small scan that has fewer partitions than the session has cores.
 
     Small files scan as one task per row group, which leaves CPU-heavy row
-    work (JSON parsing, regular expressions, unpivoting) on one core.  On a
-    large table the scan already has more partitions than cores and this is
-    a no-op.  Projections and filters are still pushed into the scan below
-    the exchange, so only the needed columns move.
+    work (JSON parsing, regular expressions, unpivoting) on one core.  Only
+    inputs up to ``max_bytes`` are spread, where the shuffle is cheap; a
+    large table already scans as many split-sized tasks and is left alone.
+    Projections and filters are still pushed into the scan below the
+    exchange, so only the needed columns move.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    if size <= max_bytes and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 

@@ -51,3 +51,10 @@ def test_scoring_uses_no_python(spark, small_root):
     model = fit_classifier(kernels.kernels(spark, small_root), settings=BoostingSettings(1, 2, 0.1, 42))
     plan = _plan(requests.answer(model, requests.requests_table(spark, small_root)))
     assert not any(op in plan for op in PYTHON_OPERATORS)
+
+
+def test_spread_only_small_scans(spark, small_root):
+    from granary.sources.tables import spread
+    small = spark.read.parquet(f"{small_root}/food_products.parquet")
+    assert "RoundRobinPartitioning" in _plan(spread(small))
+    assert "RoundRobinPartitioning" not in _plan(spread(small, max_bytes=0))
