@@ -20,7 +20,7 @@ def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
     exchange, so only the needed columns move.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size <= max_bytes and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
