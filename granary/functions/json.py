@@ -31,22 +31,27 @@ def json_type(v: Column) -> Column:
 
 
 def is_number(v: Column) -> Column:
+    """True when the variant is a JSON number (integer, decimal or floating)."""
     return F.coalesce(json_type(v).rlike(_NUMBER_TYPES), F.lit(False))
 
 
 def is_integer(v: Column) -> Column:
+    """True when the variant is a JSON integer."""
     return F.coalesce(json_type(v).rlike(_INTEGER_TYPES), F.lit(False))
 
 
 def is_string(v: Column) -> Column:
+    """True when the variant is a JSON string."""
     return F.coalesce(json_type(v) == "STRING", F.lit(False))
 
 
 def is_object(v: Column) -> Column:
+    """True when the variant is a JSON object."""
     return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
 
 
 def is_array(v: Column) -> Column:
+    """True when the variant is a JSON array."""
     return F.coalesce(json_type(v).startswith("ARRAY"), F.lit(False))
 
 

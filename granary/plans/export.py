@@ -27,6 +27,7 @@ BRANDS_FIELD = 19
 
 
 def export_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw export lines table."""
     return read_table(spark, root, EXPORT_LINES)
 
 
@@ -75,11 +76,13 @@ def _store(spark: SparkSession) -> TableStore:
 
 
 def export_load_by_name(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Load header-named export columns into new products and predicts tables."""
     loaded = export.load_by_name(export_lines(spark, root), names, DEFAULT_MEASURES)
     return load_into_tables(loaded, _store(spark))
 
 
 def export_load_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Load the ten fixed field positions into fresh products and predicts tables."""
     loaded = export.load_by_position(export_lines(spark, root))
     return load_into_tables(loaded, _store(spark))
 

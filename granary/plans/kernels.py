@@ -30,6 +30,7 @@ SEED = 42
 
 
 def kernels(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled kernel measurements table."""
     return read_table(spark, root, SEED_KERNELS)
 
 
@@ -66,6 +67,7 @@ def attach_by_key(features: DataFrame, labels: DataFrame, key: str = KEY,
 
 
 def attach_by_key_query(spark: SparkSession, root: str) -> DataFrame:
+    """Kernel features split from their labels, then joined back by key as target."""
     features, labels = split_features_labels(kernels(spark, root))
     return attach_by_key(features, labels)
 
@@ -73,10 +75,12 @@ def attach_by_key_query(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ split
 
 def split_kernels(df: DataFrame, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
+    """The kernels with ``split`` ('train' or 'test'): exact per-label test counts, seeded."""
     return stratified_split(df, LABEL, KEY, test_size, seed)
 
 
 def stratified_split_query(spark: SparkSession, root: str) -> DataFrame:
+    """Train and test rows per label of the seeded, exact split."""
     return split_sizes(split_kernels(kernels(spark, root)), LABEL)
 
 

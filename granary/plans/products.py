@@ -45,6 +45,7 @@ DEFAULT_CONFIGURED = "sugars_100g fat_100g  proteins_100g fat_100g prediction"
 
 
 def products(spark: SparkSession, root: str) -> DataFrame:
+    """The food products table."""
     return read_table(spark, root, PRODUCTS)
 
 
@@ -61,32 +62,39 @@ def missing_rows(spark: SparkSession, root: str, column: str = "salt_100g") -> D
 
 
 def missing_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Per numeric product column: rows NULL or NaN, all rows, and their share."""
     return profiling.missing_ratio(products(spark, root).drop(*KEYS))
 
 
 def unique_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Per numeric product column: exact distinct values (NULL and NaN one each) over all rows."""
     return profiling.unique_ratio(products(spark, root).drop(*KEYS))
 
 
 def unique_ratio_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per numeric product column: a sketch estimate of distinct values, exact when small."""
     return profiling.unique_ratio_approx(products(spark, root).drop(*KEYS))
 
 
 def column_verdict_report(spark: SparkSession, root: str, max_missing: float = 0.3,
                           min_unique: float = 0.3) -> DataFrame:
+    """Per numeric product column: ratios, whether it passes the rules, and the failed rules."""
     return profiling.verdict_report(products(spark, root).drop(*KEYS), max_missing, min_unique)
 
 
 def column_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per product column, text included: type, distinct non-NULL values, non-NULL rows."""
     return profiling.column_stats(products(spark, root))
 
 
 def column_means(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the mean of each numeric product column, ignoring NULL."""
     return profiling.column_means(products(spark, root))
 
 
 def quality_column_filter(spark: SparkSession, root: str, max_missing: float = 0.3,
                           min_unique: float = 0.3) -> DataFrame:
+    """The numeric product columns that pass the missing and unique rules, with their place."""
     return profiling.kept_columns(products(spark, root), max_missing, min_unique, KEYS)
 
 
@@ -101,10 +109,12 @@ def select_configured_columns(spark: SparkSession, root: str,
 # -------------------------------------------------------------- imputation
 
 def impute_global_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Product measures as doubles with NULLs filled by the whole-table mean."""
     return impute.impute_global_mean(products(spark, root), KEYS)
 
 
 def impute_mean_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Product measures with NULL and NaN filled by the mean, each in its own type."""
     return impute.impute_mean_typed(products(spark, root), KEYS)
 
 
@@ -118,6 +128,7 @@ def standard_scale(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_data_mart(df: DataFrame, max_missing: float = JOB_MAX_MISSING,
                   min_unique: float = JOB_MIN_UNIQUE, features_col: str = "") -> ProductDataMartModel:
+    """Fit the data mart's column choice and fill values on ``df``."""
     mart = ProductDataMart(maxMissing=max_missing, minUnique=min_unique,
                            keyCols=list(KEYS), featuresCol=features_col)
     return mart.fit(df)
@@ -213,6 +224,7 @@ def clustering_model(spark: SparkSession, root: str, max_missing: float = JOB_MA
 
 
 def mart_of(model: PipelineModel) -> ProductDataMartModel:
+    """The data-mart stage of a fitted clustering pipeline."""
     return model.stages[0]
 
 
@@ -229,6 +241,7 @@ PRODUCTS_TABLE = "products"
 
 
 def predicts_schema(candidates: list[str]) -> T.StructType:
+    """The ``predicts`` table: code, prediction as float and the candidate columns."""
     return T.StructType([T.StructField("code", T.StringType()),
                          T.StructField("prediction", T.FloatType())]
                         + [T.StructField(c, T.DoubleType()) for c in candidates])
@@ -260,6 +273,7 @@ def _job_store(spark: SparkSession, name: str) -> TableStore:
 
 
 def product_clustering_table(spark: SparkSession, root: str) -> DataFrame:
+    """The whole table clustering job; returns the stored rows of the run."""
     df = products(spark, root)
     store = _job_store(spark, "clustering-db")
     _, result = run_clustering_job(spark, df, store, work_path(spark, "models", "clustering"))
@@ -277,6 +291,7 @@ def result_limit(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def cluster_sizes_query(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per cluster id of the products clustering, ascending by id."""
     return cluster_sizes(apply_clustering(clustering_model(spark, root), products(spark, root)))
 
 

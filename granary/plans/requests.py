@@ -31,6 +31,7 @@ CANNOT_SCORE = "Cannot score: every record needs the seven measures as numbers"
 
 
 def requests_table(spark: SparkSession, root: str) -> DataFrame:
+    """The scoring request bodies table."""
     return read_table(spark, root, SCORING_REQUESTS)
 
 
@@ -64,10 +65,12 @@ def validate(requests: DataFrame, body: str = "body", content_type: str = "conte
 
 
 def validate_requests_df(requests: DataFrame, key: str = "request_id") -> DataFrame:
+    """Status and record count of every request in ``requests``."""
     return validate(requests).select(key, "status", "records")
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Status (400, 500 or 200) and record count of every scoring request."""
     return validate_requests_df(requests_table(spark, root))
 
 
@@ -91,6 +94,7 @@ def gather_predictions(scored: DataFrame, key: str = "request_id",
 
 
 def score_valid(model: PipelineModel, validated: DataFrame, key: str = "request_id") -> DataFrame:
+    """Predictions in record order for the valid requests of a validated frame."""
     return gather_predictions(model.transform(explode_records(validated, key)), key)
 
 
@@ -160,11 +164,13 @@ def _model(spark: SparkSession, root: str) -> PipelineModel:
 
 
 def score_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions in record order for every valid scoring request."""
     answers = answer(_model(spark, root), requests_table(spark, root))
     return answers.filter(F.col("status") == 200).select("request_id", "predictions")
 
 
 def scoring_request_service(spark: SparkSession, root: str) -> DataFrame:
+    """The service's answer to every scoring request: status, predictions or error."""
     return answer(_model(spark, root), requests_table(spark, root))
 
 

@@ -57,6 +57,7 @@ def run_train_score_log(spark: SparkSession, kernels_df: DataFrame, work: str, t
 
 
 def train_score_log(spark: SparkSession, root: str) -> DataFrame:
+    """The whole supervised job over the kernels; returns the logged predictions."""
     work = fresh_path(spark, "train-score-log")
     logged, _, _ = run_train_score_log(spark, K.kernels(spark, root), work, f"{work}/topic")
     return logged

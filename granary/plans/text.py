@@ -18,18 +18,22 @@ TEXT_LINES = "text_lines"
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
+    """The text lines table."""
     return read_table(spark, root, TEXT_LINES)
 
 
 def tokenize_on_space(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of every line split at single spaces, with its position."""
     return ops.tokenize_on_space(lines(spark, root))
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each distinct word over all lines."""
     return ops.word_count(lines(spark, root))
 
 
 def top_words(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The ``n`` most frequent words, ranked by count then word."""
     return ops.top_words(ops.word_count(lines(spark, root)), n)
 
 

@@ -55,6 +55,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -78,6 +79,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file written by :func:`write_text_file`."""
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.open(hpath)
     try:

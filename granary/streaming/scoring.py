@@ -17,6 +17,7 @@ from granary.plans.requests import answer
 
 def run_scoring_stream(model: PipelineModel, requests: DataFrame, out: str, checkpoint: str,
                        available_now: bool = True, trigger: str = "10 seconds") -> None:
+    """Answer the streaming ``requests`` into ``out`` (one folder per micro-batch)."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         answer(model, batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
@@ -26,4 +27,5 @@ def run_scoring_stream(model: PipelineModel, requests: DataFrame, out: str, chec
 
 
 def read_answers(spark: SparkSession, out: str) -> DataFrame:
+    """The answers stored by :func:`run_scoring_stream`."""
     return spark.read.parquet(out).drop("batch")
