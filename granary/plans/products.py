@@ -458,3 +458,30 @@ def clustering_on_latest_versions(spark: SparkSession, root: str) -> DataFrame:
     """
     latest = latest_versions(products(spark, root))
     return cluster_size_table(fit_clustering(latest), latest)
+
+
+def duplicate_report(df: DataFrame, key: str = "code", version: str = "last_modified_t") -> DataFrame:
+    """Per key with more than one record: records, and the measures that changed.
+
+    One aggregation keeps, per key, the count and the oldest and latest
+    record (``min`` / ``max`` of a struct led by ``version``), combined
+    map-side, so a key with many copies still sends one row per task.  A
+    measure changed when the oldest and latest values differ (NULL and NaN
+    compare equal to themselves).
+    """
+    measures = profiling.numeric_columns(df, (key,))
+    record = F.struct(F.col(version), *[F.col(f"`{c}`") for c in measures])
+    grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("records"),
+                                  F.min(record).alias("__old"), F.max(record).alias("__new"))
+    changed = F.filter(F.array(*[
+        F.when(~F.col(f"__old.`{c}`").eqNullSafe(F.col(f"__new.`{c}`")), F.lit(c)) for c in measures]),
+        lambda x: x.isNotNull())
+    return grouped.filter(F.col("records") > 1).select(
+        key, "records", F.array_join(changed, ",").alias("changed"),
+        F.col(f"__old.{version}").alias("first_modified"),
+        F.col(f"__new.{version}").alias("last_modified"))
+
+
+def duplicate_product_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated product codes: how many records, which measures changed, and when."""
+    return duplicate_report(products(spark, root))

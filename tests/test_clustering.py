@@ -61,3 +61,33 @@ def test_clustering_on_latest_versions_counts_each_code_once(spark, small_root):
     codes = P.products(spark, small_root).select("code").distinct().count()
     assert sum(r["rows"] for r in rows) == codes and len(rows) <= 11
     assert len({r["kept"] for r in rows}) == 1
+
+
+def test_duplicate_report_matches_python(spark, mid_root):
+    import math
+
+    df = P.products(spark, mid_root)
+    measures = P.profiling.numeric_columns(df, ("code",))
+    rows = df.collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r["code"], []).append(r)
+
+    def key(r):
+        return tuple((0, 0) if r[c] is None else (1, r[c]) if not (isinstance(r[c], float) and math.isnan(r[c]))
+                     else (2, 0) for c in ["last_modified_t"] + measures)
+
+    def same(a, b):
+        if a is None or b is None:
+            return a is None and b is None
+        if isinstance(a, float) and math.isnan(a):
+            return isinstance(b, float) and math.isnan(b)
+        return a == b
+
+    want = {}
+    for code, recs in groups.items():
+        if len(recs) > 1:
+            old, new = min(recs, key=key), max(recs, key=key)
+            want[code] = (len(recs), ",".join(c for c in measures if not same(old[c], new[c])))
+    got = {r["code"]: (r["records"], r["changed"]) for r in P.duplicate_product_report(spark, mid_root).collect()}
+    assert got == want and want
