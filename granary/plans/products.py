@@ -296,16 +296,18 @@ def cluster_sizes_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clustering_run_report(spark: SparkSession, root: str) -> DataFrame:
-    """Counts after one run: rows per cluster beside products and predicts totals."""
+    """Counts after one run: rows per cluster beside products and predicts totals.
+
+    The run appends to an empty ``predicts`` table; the products count is
+    answered from the source table (Parquet footers), so the largest table
+    is never copied just to be counted.
+    """
     df = products(spark, root)
     store = _job_store(spark, "clustering-db")
-    store.create_if_absent(PRODUCTS_TABLE, df.schema)
-    store.append(PRODUCTS_TABLE, df)
-    stored = store.read(PRODUCTS_TABLE)
-    run_clustering_job(spark, stored, store, work_path(spark, "models", "clustering"))
+    run_clustering_job(spark, df, store, work_path(spark, "models", "clustering"))
     predicts = store.read(PREDICTS_TABLE)
     per_cluster = predicts.groupBy("prediction").agg(F.count(F.lit(1)).alias("cluster_rows"))
-    totals = [F.lit(stored.count()).alias("products_rows"),
+    totals = [F.lit(read_table(spark, root, PRODUCTS, parallel=False).count()).alias("products_rows"),
               F.lit(predicts.count()).alias("predicts_rows")]
     return per_cluster.select("prediction", "cluster_rows", *totals).orderBy("prediction")
 
