@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.batches import map_texts
+from granary.llm.logistic import descend, sigmoid
 
 
 def text_features(text: str | None) -> list[float]:
@@ -38,19 +39,6 @@ def _expanded(features: np.ndarray) -> np.ndarray:
     return np.hstack([features, np.sqrt(np.abs(features)), np.ones((len(features), 1))])
 
 
-def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-
-
-def _descend(gradient, width: int, steps: int = 1500, rate: float = 0.02) -> np.ndarray:
-    weights, first, second = np.zeros(width), np.zeros(width), np.zeros(width)
-    for step in range(1, steps + 1):
-        slope = gradient(weights) + 1e-3 * weights
-        first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
-        weights -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    return weights
-
-
 def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     """Share of good documents among the unlabelled.
 
@@ -58,9 +46,9 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     place of trusted documents, relative to the unlabelled ones, bounds the share.
     """
     def gradient(w):
-        return (good.T @ (_sigmoid(good @ w) - 1) / len(good)
-                + unlabelled.T @ _sigmoid(unlabelled @ w) / len(unlabelled)) / 2
-    w = _descend(gradient, good.shape[1], steps=500)
+        return (good.T @ (sigmoid(good @ w) - 1) / len(good)
+                + unlabelled.T @ sigmoid(unlabelled @ w) / len(unlabelled)) / 2
+    w = descend(gradient, good.shape[1], steps=500)
     ours, theirs = good @ w, unlabelled @ w
     ratios = [np.mean(theirs >= cut) / np.mean(ours >= cut)
               for cut in np.quantile(ours, np.linspace(0.0, 0.8, 17))]
@@ -76,12 +64,12 @@ def fit_weights(good: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, n
     prior = estimate_prior(p, u)
 
     def gradient(w):
-        at_p, at_u = _sigmoid(p @ w), _sigmoid(u @ w)
+        at_p, at_u = sigmoid(p @ w), sigmoid(u @ w)
         negative = np.mean(np.logaddexp(0, u @ w)) - prior * np.mean(np.logaddexp(0, p @ w))
         pull = prior * p.T @ (at_p - 1) / len(p)
         push = u.T @ at_u / len(u) - prior * p.T @ at_p / len(p)
         return pull + push if negative >= 0 else -push
-    return centre, scale, _descend(gradient, p.shape[1])
+    return centre, scale, descend(gradient, p.shape[1])
 
 
 def fit_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = 10_000):
@@ -105,7 +93,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = 10_000):
     centre, scale, weights = fit_weights(np.array(sides[True]), np.array(sides[False]))
 
     def score(text: str | None) -> float:
-        return float(_sigmoid((_expanded(np.array([text_features(text)])) - centre) / scale @ weights)[0])
+        return float(sigmoid((_expanded(np.array([text_features(text)])) - centre) / scale @ weights)[0])
     return score
 
 

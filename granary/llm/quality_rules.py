@@ -12,6 +12,8 @@ from math import exp, lgamma, log, log1p
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.llm.columns import pinned
+
 SYMBOLS = "#*$%&|<>"
 # First word count of each length stratum.
 STRATA = (0, 50, 200, 1000)
@@ -21,11 +23,6 @@ LEVELS = 50
 WINDOW = 5
 
 
-def _pinned(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once, although ``use`` reads it often."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words covered by windows that occur at least twice, by sorting window hashes."""
     def covered(w: Column) -> Column:
@@ -46,8 +43,8 @@ def _repeated_words(words: Column) -> Column:
             return F.aggregate(steps, F.lit(0).cast("long"), lambda a, x: a + x)
 
         return F.when(last < 1, F.lit(0).cast("long")).otherwise(
-            _pinned(_pinned(F.sort_array(windows), starts), total))
-    return _pinned(words, covered)
+            pinned(pinned(F.sort_array(windows), starts), total))
+    return pinned(words, covered)
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -58,12 +55,12 @@ def text_measures(docs: DataFrame) -> DataFrame:
     blank = " \t\n\x0b\f\r"
     return docs.select(
         "doc_id",
-        _pinned(words, lambda w: F.struct(
+        pinned(words, lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             _repeated_words(w).alias("n_repeat_words"))).alias("w"),
         F.length(F.translate(text, blank, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        _pinned(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
+        pinned(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
         F.size(lines).alias("n_lines"),
     ).select("doc_id", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words", "n_lines")
 
