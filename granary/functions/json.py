@@ -81,3 +81,23 @@ def with_column_once(df, name: str, value: Column):
     (a generator) keeps it a single evaluation, placed where it is written.
     """
     return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+# Key that follows the wrapped text, so text after the document is noticed.
+_END_KEY = "end-of-document-5d1c7e"
+
+
+def with_document(df, name: str, text: Column):
+    """Add ``name``, the one JSON value that ``text`` holds, parsed once per row.
+
+    The parser stops after a first complete value.  Wrapping the text makes
+    anything after it either invalid or a second element, so ``{} x`` and
+    ``{}{}`` give NULL.
+    """
+    wrapped = F.concat(F.lit('{"v":['), text, F.lit(f'],"{_END_KEY}":0}}'))
+    outer = with_column_once(df, "__outer", F.try_parse_json(wrapped))
+    fields = F.try_variant_get("__outer", "$", "map<string,variant>")
+    single = (F.size(fields) == 2) & member(F.col("__outer"), _END_KEY).isNotNull() & (
+        F.size(as_array(member(F.col("__outer"), "v"))) == 1)
+    value = F.when(single, F.try_variant_get("__outer", "$.v[0]", "variant"))
+    return with_column_once(outer, name, value).drop("__outer")

@@ -66,7 +66,7 @@ def stratified_split(df: DataFrame, label_col: str, key_col: str, test_size: flo
     """Add ``split`` = ``'train'`` or ``'test'`` to every row (see module doc)."""
     if not 0 < test_size < 1:
         raise ValueError("test_size must lie strictly between 0 and 1")
-    h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key_col).cast("string")))
+    h = F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key_col).cast("string"), F.lit(""))))
     hashed = df.withColumn("__h", h).withColumn(
         "__b", F.conv(F.substring("__h", 1, _BUCKET_HEX_DIGITS), 16, 10).cast("int"))
     buckets = hashed.groupBy(label_col, "__b").agg(F.count(F.lit(1)).alias("__n"))

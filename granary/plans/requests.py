@@ -37,7 +37,7 @@ def requests_table(spark: SparkSession, root: str) -> DataFrame:
 
 def _is_json_media(content_type):
     media = F.lower(F.trim(F.split(content_type, ";").getItem(0)))
-    return (media == "application/json") | media.endswith("+json")
+    return media == "application/json"
 
 
 def _record_ok(e):
@@ -50,7 +50,7 @@ def _record_ok(e):
 
 def validate(requests: DataFrame, body: str = "body", content_type: str = "content_type") -> DataFrame:
     """Add ``status``, ``records`` (when 200) and the parsed ``__features`` array."""
-    parsed = J.with_column_once(requests, "__v", F.try_parse_json(F.col(body)))
+    parsed = J.with_document(requests, "__v", F.col(body))
     features = J.member(F.col("__v"), "features")
     arr = J.as_array(features)
     usable = (F.size(arr) > 0) & F.forall(arr, _record_ok)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # Options that make text round-trip through CSV unchanged: RFC 4180 quote
-# doubling, and no trimming of leading or trailing white space.
+# doubling, no trimming of white space, and carriage returns kept in values.
 CSV_TEXT_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

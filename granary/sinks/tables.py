@@ -65,7 +65,7 @@ class TableStore:
         if self.exists(name):
             return False
         empty = self.spark.createDataFrame([], schema)
-        self._write(empty, name, 1, 0)
+        self._write(empty, name, max(self._versions(name), default=0) + 1, 0)
         return True
 
     def _write(self, df: DataFrame, name: str, version: int, part: int) -> None:
@@ -89,8 +89,9 @@ class TableStore:
         target = self.schema(name)
         aligned = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
                               for f in target.fields])
-        parts = self._committed(name, v)
-        last = max(int(p.rsplit("part=", 1)[1]) for p in parts)
+        # Failed appends leave a folder without a commit marker; number past it.
+        folders = list_dir(self.spark, f"{self._table_dir(name)}/v={v:06d}")
+        last = max(int(p.rsplit("part=", 1)[1]) for p in folders if p.startswith("part="))
         self._write(aligned, name, v, last + 1)
 
     def replace(self, name: str, df: DataFrame) -> None:

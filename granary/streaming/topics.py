@@ -34,7 +34,6 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> Dat
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "false")
             .load())
 
 
