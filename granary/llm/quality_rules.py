@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.columns import pinned
+from granary.session import fresh_path
 
 SYMBOLS = "#*$%&|<>"
 # First word count of each length stratum.
@@ -145,6 +146,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
     NULL and blank texts have no words and fail.  Rows repeat as in the input.
     """
-    measures = text_measures(spark.read.parquet(f"{root}/documents.parquet"))
+    path = fresh_path(spark, "text_measures")
+    text_measures(spark.read.parquet(f"{root}/documents.parquet")).write.parquet(path)
+    measures = spark.read.parquet(path)
     good = spark.read.parquet(f"{root}/labels.parquet").filter("quality = 1")
     return apply_rules(measures, fit_cutoffs(measures, good))
