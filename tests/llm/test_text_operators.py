@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from granary.llm.chat_format import conversation_digests, escape, format_turns, text_part, unescape
 from granary.llm.decontamination import benchmark_matches
-from granary.llm.language_id import fit_profiles, identify_languages
+from granary.llm.language_id import fit_profiles, identify_languages, ngram_counts
 from granary.llm.license_scan import scan_licenses
 from granary.llm.packing import pack
 from granary.llm.pii import pseudonymise
@@ -157,6 +157,25 @@ def test_languages(spark):
     assert found == {1: "en", 2: "de", 3: "und"}
 
 
+def test_ngram_counts_match_plain_python():
+    text = "Él vio a Ana, y 12 x_y! \U00010400b \u0434\u0430 ana"
+    wanted = Counter()
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        edged = f" {word} "
+        wanted.update(edged[i:i + n] for n in (1, 2, 3) for i in range(len(edged) - n + 1))
+    del wanted[" "]
+    grams, counts = ngram_counts(text)
+    read = ["".join(chr(g >> shift & 0x1FFFFF) for shift in (42, 21, 0)).rstrip("\0") for g in grams.tolist()]
+    assert dict(zip(read, counts.tolist())) == wanted and read == sorted(read)
+
+
+def test_languages_of_odd_texts(spark):
+    docs = documents(spark, ODD_TEXTS).withColumn("lang", F.lit("en"))
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_languages(docs, fit_profiles(docs)).collect()}
+    assert found == {i: "en" if re.search(r"[^\W\d_]", t or "") else "und" for i, t in enumerate(ODD_TEXTS)}
+    assert {r["lang_pred"] for r in identify_languages(docs, fit_profiles(docs.limit(0))).collect()} == {"und"}
+
+
 def test_fuzzy_lexicon():
     lexicon = FuzzyLexicon({"stupid": 2.0, "clown": 1.0, "trash*": 3.0})
     assert lexicon.match("stupid") == (2.0, EXACT)
