@@ -54,6 +54,11 @@ def missing_rows(df: DataFrame, column: str, keys: tuple[str, ...] = ("code",))
     return df.filter(_is_missing(c, dt)).select(*keys, c.alias("value"))
 
 
+def _short_key(text: Column) -> Column:
+    """The text, or its SHA-256 digest if that is no longer, so long texts are not shuffled."""
+    return F.when(F.length(text) >= 64, F.sha2(text, 256)).otherwise(text)
+
+
 def _profile_entry(index: int, c: Column, dt: T.DataType) -> Column:
     """One unpivoted ``(column index, value)`` struct for a column value.
 
@@ -77,9 +82,9 @@ def _profile_entry(index: int, c: Column, dt: T.DataType) -> Column:
     elif isinstance(dt, T.BooleanType):
         d, l, s = null_d, c.cast("long"), null_s
     elif isinstance(dt, T.BinaryType):
-        d, l, s = null_d, null_l, F.hex(c)
+        d, l, s = null_d, null_l, _short_key(F.hex(c))
     else:
-        d, l, s = null_d, null_l, c.cast("string")
+        d, l, s = null_d, null_l, _short_key(c.cast("string"))
     nan = F.isnan(c) if isinstance(dt, (T.FloatType, T.DoubleType)) else F.lit(False)
     m = c.cast("double") if is_numeric_type(dt) else null_d
     return F.struct(
@@ -144,12 +149,11 @@ def missing_ratio(df: DataFrame) -> DataFrame:
     cols = numeric_columns(df)
     if not cols:
         raise ValueError("the table has no numeric column")
-    prof = column_profile(df, cols)
-    missing = F.col("nulls") + F.col("nans")
-    return prof.select(
-        "column", missing.alias("missing"), "rows",
-        (missing / F.col("rows")).alias("missing_ratio"),
-    )
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*[
+        F.struct(F.lit(c).alias("column"), F.count_if(_is_missing(F.col(f"`{c}`"), df.schema[c].dataType)).alias("missing"))
+        for c in cols]).alias("columns"))
+    return counts.select("rows", F.inline("columns")).select(
+        "column", "missing", "rows", (F.col("missing") / F.col("rows")).alias("missing_ratio"))
 
 
 def unique_ratio(df: DataFrame) -> DataFrame:

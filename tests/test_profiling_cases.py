@@ -83,3 +83,18 @@ def test_profile_job_count_does_not_grow_with_columns(spark):
     plan_b = profiling.column_profile(wide)._jdf.queryExecution().executedPlan().toString()
     assert plan_a.count("Exchange") == plan_b.count("Exchange")
     assert "Window" not in plan_b
+
+
+def test_long_texts_are_counted_apart(spark):
+    texts = ["x" * 5000 + end for end in ("a", "b", "b")] + ["short", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    row = profiling.column_profile(df).first()
+    assert (row["rows"], row["nulls"], row["distinct_non_null"]) == (5, 1, 3)
+
+
+def test_missing_ratio_shuffles_no_values(spark):
+    df = spark.createDataFrame([(1.0, 1), (float("nan"), None), (None, 3), (2.0, 4)], "a double, b int")
+    found = profiling.missing_ratio(df)
+    assert {r["column"]: (r["missing"], r["rows"], r["missing_ratio"]) for r in found.collect()} == {
+        "a": (2, 4, 0.5), "b": (1, 4, 0.25)}
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
