@@ -13,11 +13,9 @@ from granary.llm.decontamination import benchmark_matches
 from granary.llm.packing import pack_documents
 from granary.llm.pii import pseudonymise
 from granary.llm.simhash_dedup import simhash_components
-from granary.llm.toxicity import fit_toxicity, score_toxicity
+from granary.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from granary.session import fresh_path, shared_root
 
-TOXIC_SCORE = 0.5
-
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

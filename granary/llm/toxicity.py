@@ -25,6 +25,8 @@ _QUOTES = frozenset("\"“”«»")
 STEM_LENGTHS = range(5, 9)
 # Shorter terms must be spelled exactly.
 FUZZY_LENGTH = 5
+# Documents are toxic from this score.
+TOXIC_SCORE = 0.3
 EXACT, STEM, MISSPELLED = range(3)
 
 
@@ -211,4 +213,4 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = fit_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet").filter(~held_out))
     return score_toxicity(docs, *model).select(
         "doc_id", held_out.alias("held_out"), "score",
-        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
