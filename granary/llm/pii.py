@@ -23,7 +23,12 @@ NUMBER = (r"\+\d[\d ()-]{7,17}\d|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\
 # Titles that tell a name's gender.
 MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин)\.? "
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)\.? "
-NAME = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE}){_WORD}(?: {_WORD})?"
+# Lower-case words that belong to the family name after them.
+_PARTICLES = r"(?:(?:van|von|vom|zu|zum|zur|de|der|den|del|della|di|da|do|dos|du|la|le|ten|ter|bin|ibn|al|el|af|av) )"
+# Initials keep their last dot only before another name, else it may end the sentence.
+_INITIALS = rf"\p{{Lu}}(?:\.-?\p{{Lu}})*+(?:\.(?= {_PARTICLES}*\p{{Lu}})|(?!\p{{L}}))"
+NAME = (rf"(?<!\p{{L}})(?:{MALE}|{FEMALE}){_PARTICLES}*(?:{_WORD}|{_INITIALS})"
+        rf"(?: {_PARTICLES}*(?:{_WORD}|(?=\p{{Lu}}(?:\.| {_PARTICLES}*\p{{Lu}})){_INITIALS}))*+")
 ENTITY = "|".join([EMAIL, ADDRESS, SECRET, NUMBER, NAME])
 SYLLABLES = {"latin": "ba be bi bo da de di do ka ke ki ko la le li lo ma me mi mo na ne ni no ra re ri ro sa se si so",
              "cyrillic": "ба бе би бо да де ди до ка ке ки ко ла ле ли ло ма ме ми мо на не ни но ра ре ри ро са се си со"}
@@ -76,19 +81,30 @@ def _spoken(digest: Column, first: int, count: int, script: str) -> Column:
                                 for i in range(count)]))
 
 
+def _untitled(entity: Column) -> Column:
+    return F.regexp_replace(entity, f"^(?:{MALE}|{FEMALE})", "")
+
+
+def _family(name: Column) -> Column:
+    return F.regexp_extract(name, f"(?<![^ ]){_PARTICLES}*[^ ]+$", 0)
+
+
 def _name(entity: Column, key: str, syllables: int) -> Column:
     title = F.regexp_extract(entity, f"^({MALE}|{FEMALE})", 1)
-    name = F.substr(entity, F.length(title) + 1)
     female = title.rlike(f"^{FEMALE}")
 
-    def built(digest: Column) -> Column:
-        def written(script: str, endings: tuple[str, str]) -> Column:
-            given = F.concat(_spoken(digest, 41, 2, script), F.when(female, endings[0]).otherwise(endings[1]))
-            return F.concat(title, F.when(name.contains(" "), F.concat(given, F.lit(" "))).otherwise(""),
-                            _spoken(digest, 1, syllables, script))
-        return F.when(name.rlike(r"\p{IsCyrillic}"), written("cyrillic", ("на", "н"))).otherwise(written("latin", ("na", "n")))
-    # The family name decides, so "Ms A. Smith" and "Ms Smith" stay one family.
-    return pinned(_digest(key, F.element_at(F.split(name, " "), -1)), built)
+    def built(name: Column) -> Column:
+        # The family name alone decides its surrogate, so "Ms A. Smith" and "Ms Smith" stay one family.
+        # The whole name decides the given name, so "Mr John Smith" and "Mr Peter Smith" stay two people.
+        digests = F.struct(_digest(key, _family(name)).alias("family"), _digest(key, F.lit("given"), name).alias("given"))
+
+        def written(d: Column, script: str, endings: tuple[str, str]) -> Column:
+            given = F.concat(_spoken(d["given"], 1, syllables - 3, script), F.when(female, endings[0]).otherwise(endings[1]))
+            return F.concat(title, F.when(name != _family(name), F.concat(given, F.lit(" "))).otherwise(""),
+                            _spoken(d["family"], 1, syllables, script))
+        return pinned(digests, lambda d: F.when(name.rlike(r"\p{IsCyrillic}"), written(d, "cyrillic", ("на", "н")))
+                      .otherwise(written(d, "latin", ("na", "n"))))
+    return pinned(_untitled(entity), built)
 
 
 def surrogate(entity: Column, key: str, syllables: int = 6) -> Column:
@@ -103,17 +119,19 @@ def surrogate(entity: Column, key: str, syllables: int = 6) -> Column:
 
 
 def name_collisions(docs: DataFrame, key: str, syllables: int) -> int:
-    """How many surrogate family names stand for more than one family name."""
+    """How many surrogate names, family names and full names, stand for more than one name."""
     names = docs.select(F.explode(F.regexp_extract_all("text", F.lit(NAME), F.lit(0))).alias("name")).distinct()
-    family = lambda c: F.element_at(F.split(c, " "), -1)
-    return (names.select(family(F.col("name")).alias("name"), family(_name(F.col("name"), key, syllables)).alias("new"))
-            .groupBy("new").agg(F.count_distinct("name").alias("n")).filter("n > 1").count())
+    pairs = names.select(_untitled(F.col("name")).alias("name"), _untitled(_name(F.col("name"), key, syllables)).alias("new"))
+    both = F.array(F.struct("name", "new"), F.struct(
+        _family(F.col("name")).alias("name"), F.element_at(F.split("new", " "), -1).alias("new")))
+    return (pairs.select(F.inline(both)).groupBy("new").agg(F.count_distinct("name").alias("n"))
+            .filter("n > 1").count())
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced; all other columns are unchanged.
 
-    Surrogate names grow by a syllable until no two family names share one.
+    Surrogate names grow by a syllable until no two family names and no two full names share one.
     NULL and empty texts stay as they are.  ``key`` must be kept secret.
     """
     syllables = 6

@@ -14,7 +14,7 @@ from granary.llm.decontamination import benchmark_matches
 from granary.llm.language_id import fit_profiles, identify_languages, ngram_counts
 from granary.llm.license_scan import scan_licenses
 from granary.llm.packing import pack
-from granary.llm.pii import pseudonymise
+from granary.llm.pii import name_collisions, pseudonymise
 from granary.llm.quality_rules import risk_bound, text_measures
 from granary.llm.simhash_dedup import fingerprint_edges, simhash_components
 from granary.llm.toxicity import EXACT, MISSPELLED, STEM, FuzzyLexicon
@@ -142,6 +142,23 @@ def test_personal_data_is_replaced_consistently(spark):
     assert pseudonymise(numbers, "k").select("text").distinct().count() == 3000
 
 
+def test_people_keep_apart_and_whole_names_go(spark):
+    # Made-up names.
+    texts = ["Mr John Smith", "Mr Peter Smith", "Mr Smith", "Mrs Anna Maria Smith", "Ms A. Smith", "Ms J.R. van Smith",
+             "I met Mr Smith. Then I left.", "Mr T. said", "Mr Smith I think", "Mr John F. Smith", "Frau von der Smith"]
+    new = [r["text"] for r in pseudonymise(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    assert not any(re.search(r"Smith|John|Peter|Anna|Maria|A\.|J\.|F\.|van|von", text) for text in new)
+    family = new[2].split()[-1]
+    assert [(len(new[i].split()), new[i].split()[-1]) for i in (0, 1, 3, 4, 9)] == [(3, family)] * 5, new
+    assert len({new[i] for i in (0, 1, 3, 4, 9)}) == 5
+    assert new[6] == f"I met Mr {family}. Then I left." and new[8] == f"Mr {family} I think"
+    assert re.fullmatch(r"Mr \w{3,}\. said", new[7]) and len(new[10].split()) == 2
+    many = documents(spark, [f"Mr {chr(65 + i % 26)}{chr(97 + i // 26)} Smith" for i in range(600)])
+    assert name_collisions(many, "k", 4) > 0
+    assert pseudonymise(many, "k").select("text").distinct().count() == 600
+    assert pseudonymise(documents(spark, ["Mr" + " Smith" * 50_000]), "k").first()["text"].count(" ") == 2
+
+
 def test_licenses(spark):
     texts = ["Text.\nLicensed under the Apache License, Version 2.0.", "A licensed driver.", None,
              "Permission is hereby granted, free of charge, to all. The above copyright notice and this permission "
