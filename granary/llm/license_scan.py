@@ -1,7 +1,7 @@
 """Licences named in texts, recognised sentence by sentence.
 
-Each sentence is normalised and mapped to a known licence sentence.  Rules
-then look for ordered sequences of those sentences.
+Each sentence is normalised and mapped to the known licence sentences in it.
+Rules then look for ordered sequences of those sentences.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from granary.llm.columns import pinned
 
+_VERSION = r",? (as published by the free software foundation[,;]? )?(either )?(version |v\.? ?)"
 # Known licence sentences after normalisation, as patterns over the whole sentence or a part of it.
 SENTENCES = {
-    "apache2": r"licensed under (the )?apache license,? (version )?2",
-    "gpl3": r"gnu general public license,? (version |v)3",
-    "gpl2": r"gnu general public license,? (version |v)2",
+    "reserved": r"all rights reserved",
+    "apache2": r"(licensed under (the )?apache license,? (version )?2|apache license,? version 2\.0, january 2004)",
+    "gpl3": rf"gnu general public license{_VERSION}3",
+    "gpl2": rf"gnu general public license{_VERSION}2",
     "lgpl": r"gnu lesser general public license",
     "agpl3": r"gnu affero general public license",
-    "mpl2": r"mozilla public license,? (version |v)?2",
+    "mpl2": r"mozilla public license,? (version |v\.? ?)?2",
     "ccbyncsa": r"(cc by-nc-sa|attribution-noncommercial-sharealike)",
     "ccbync": r"(cc by-nc(?!-)|attribution-noncommercial(?!-))",
     "ccbysa": r"(cc by-sa|attribution-sharealike)",
@@ -29,8 +31,7 @@ SENTENCES = {
     "notice": r"(above|this) copyright notice and this permission notice shall be included",
     "bsdgrant": r"redistribution and use in source and binary forms",
     "bsdnames": r"neither the name of .* may be used to endorse",
-    "asis": r"(software|work) is provided .?as is",
-    "reserved": r"all rights reserved",
+    "asis": r"(software|work) is provided (by .{1,200}? )?\W{0,2}as is",
 }
 # Licence and the sentences that prove it, in this order with others allowed between.
 RULES = {
@@ -39,15 +40,17 @@ RULES = {
     "CC-BY-SA": ["ccbysa"], "CC-BY": ["ccby"], "CC0-1.0": ["cc0"], "MIT": ["mitname"],
     "MIT (full text)": ["mitgrant", "notice", "asis"],
     "BSD-3-Clause": ["bsdgrant", "bsdnames", "asis"],
-    "Proprietary": ["reserved"],
+    "BSD-2-Clause": [r"bsdgrant(?: (?!bsdnames )\w+)*? asis"],
+    # The copyright line of a BSD or MIT text reserves the rights that the next sentence grants.
+    "Proprietary": ["reserved(?! (?:bsdgrant|mitgrant) )"],
 }
 _HINT = r"(?i)licen[sc]e|cc[ -]?by|cc0|permission|redistribution|creative commons|provided|rights reserved|the name of|public domain|copyright notice"
 
 
-def _sentence_id(sentence: Column) -> Column:
+def _sentence_ids(sentence: Column) -> Column:
     plain = F.trim(F.regexp_replace(F.lower(sentence), r"\s+", " "))
-    return pinned(plain, lambda s: F.coalesce(*[
-        F.when(s.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES.items()]))
+    return pinned(plain, lambda s: F.array_compact(F.array(*[
+        F.when(s.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES.items()])))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -55,10 +58,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     NULL texts and texts without licence sentences have empty lists.
     """
-    flat = F.regexp_replace(F.coalesce("text", F.lit("")), r"(?<=[^\n.])\n(?=[a-z])", " ")
-    sentences = F.filter(F.split(flat, r"\n|(?<=[.;!?])\s+"), lambda s: s.rlike(_HINT))
-    found = docs.select("doc_id", F.filter(
-        F.transform(sentences, _sentence_id), lambda s: s.isNotNull()).alias("sentences"))
+    # Sentences run on over line ends, in source files behind comment signs, but not over blank lines.
+    lines = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r?\n[ \t]*+(?:(?:[*#;%]++|//++|--++)[ \t]*+)?", "\n")
+    sentences = F.filter(F.split(lines, r"\n\n+|(?<=[.!?])\s++(?!\d)"), lambda s: s.rlike(_HINT))
+    found = docs.select("doc_id", F.flatten(F.transform(sentences, _sentence_ids)).alias("sentences"))
     order = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     return found.withColumn("licenses", pinned(order, lambda ids: F.filter(F.array(*[
         F.when(ids.rlike(" .*".join(f"(?<= ){s}(?= )" for s in rule)), F.lit(name))

@@ -167,6 +167,51 @@ def test_licenses(spark):
     assert rows == {0: ["Apache-2.0"], 1: [], 2: [], 3: ["MIT (full text)"]}
 
 
+BSD = """Copyright (c) 2020, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice.
+{names}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+GNU = """ * This program is free software{sign} you can redistribute it and/or modify
+ * it under the terms of the GNU {name}General Public License as published by
+ * the Free Software Foundation{sign} either version {version} of the License, or
+ * (at your option) any later version."""
+CC = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+NOTICES = [
+    (BSD.format(names="3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to "
+                      "endorse or promote products derived from\n   this software without permission.\n"), "BSD-3-Clause"),
+    (BSD.format(names=""), "BSD-2-Clause"),
+    (GNU.format(sign=",", name="", version=3), "GPL-3.0"), (GNU.format(sign=";", name="", version=2), "GPL-2.0"),
+    (GNU.format(sign=";", name="Lesser ", version=2.1), "LGPL"), (GNU.format(sign=",", name="Affero ", version=3), "AGPL-3.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was "
+     "not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.", "MPL-2.0"),
+    ('Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance '
+     "with the License.", "Apache-2.0"),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007", "GPL-3.0"),
+    (CC.format(""), "CC-BY"), (CC.format("-ShareAlike"), "CC-BY-SA"), (CC.format("-NonCommercial"), "CC-BY-NC"),
+    (CC.format("-NonCommercial-ShareAlike"), "CC-BY-NC-SA"), ("CC0 1.0 Universal Public Domain Dedication", "CC0-1.0"),
+    ("Copyright (c) 2020 The Authors\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+     "of this software, subject to the following conditions:\n\nThe above copyright notice and this permission notice "
+     "shall be included in all\ncopies of the Software.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY "
+     "KIND.", "MIT (full text)"),
+    ("Released under the MIT License.", "MIT"), ("(c) 2020 The Authors. All rights reserved.", "Proprietary"),
+]
+
+
+def test_standard_notices_are_recognised(spark):
+    both = "Licensed under the Apache License, Version 2.0 or released under the MIT License."
+    texts = [text for text, _ in NOTICES] + [both]
+    found = {r["doc_id"]: r["licenses"] for r in scan_licenses(documents(spark, texts)).collect()}
+    assert found == {**{i: [name] for i, (_, name) in enumerate(NOTICES)}, len(NOTICES): ["Apache-2.0", "MIT"]}
+
+
 def test_languages(spark):
     docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, "12 !", None)],
                                  "doc_id long, text string, lang string")
