@@ -21,6 +21,8 @@ from granary.llm.logistic import fit_logistic
 from granary.session import shared_root
 
 _TOKENS = re.compile(r"[\"“”«»]|[^\W\d_]+")
+# Words joined by single digits or signs, which may stand for letters.
+_JOINED = re.compile(r"[\"“”«»]|[^\W\d_]+(?:[^\s\"“”«»][^\W\d_]+)*")
 _QUOTES = frozenset("\"“”«»")
 STEM_LENGTHS = range(5, 9)
 # Shorter terms must be spelled exactly.
@@ -103,6 +105,30 @@ class FuzzyLexicon:
         return self._found[state]
 
 
+def find_terms(text: str, lexicon: FuzzyLexicon) -> tuple[list[str], list[tuple[int, float, int]]]:
+    """The tokens of a lower-case text, and place, weight and kind of each match.
+
+    Two words around one digit or sign are also tried as a single misspelled
+    word ("id1ot", "st*pid") when neither matches alone; its place is that of
+    the second.
+    """
+    tokens, hits = [], []
+    for joined in _JOINED.findall(text):
+        first = len(tokens)
+        words = [joined] if joined.isalpha() else _TOKENS.findall(joined)
+        tokens += words
+        found = [lexicon.match(word) for word in words]
+        end = 0
+        for i, word in enumerate(words):
+            if i and not found[i - 1][0] and not found[i][0]:
+                whole = lexicon.match(joined[end - len(words[i - 1]): end + 1 + len(word)])
+                if whole[0] and whole[1] == MISSPELLED:
+                    found[i] = whole
+            end += len(word) + (i > 0)
+        hits += [(first + i, *match) for i, match in enumerate(found) if match[0]]
+    return tokens, hits
+
+
 def text_evidence(text: str | None, lexicon: FuzzyLexicon, context: int = 12,
                   quoted: float = 0.5, company: float = 1.5) -> list[float]:
     """Evidence of abuse in a whole text by kind of match, its density, and the text's length.
@@ -110,8 +136,7 @@ def text_evidence(text: str | None, lexicon: FuzzyLexicon, context: int = 12,
     A term between quotation marks within ``context`` tokens counts less, one
     close to another term more.
     """
-    tokens = _TOKENS.findall((text or "").lower())
-    hits = [(at, *found) for at, token in enumerate(tokens) if (found := lexicon.match(token))[0]]
+    tokens, hits = find_terms((text or "").lower(), lexicon)
     evidence = [0.0, 0.0, 0.0]
     for i, (at, weight, kind) in enumerate(hits):
         before, after = tokens[max(0, at - context): at], tokens[at + 1: at + 1 + context]

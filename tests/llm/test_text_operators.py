@@ -17,7 +17,7 @@ from granary.llm.packing import pack
 from granary.llm.pii import name_collisions, pseudonymise
 from granary.llm.quality_rules import risk_bound, text_measures
 from granary.llm.simhash_dedup import fingerprint_edges, simhash_components
-from granary.llm.toxicity import EXACT, MISSPELLED, STEM, FuzzyLexicon
+from granary.llm.toxicity import EXACT, MISSPELLED, STEM, FuzzyLexicon, find_terms
 
 ODD_TEXTS = [None, "", " \n\t", "one", "a b c d e a b c d e", "same line\nsame line\n\nother", "é ü # $|",
              "w " * 30_000]
@@ -245,3 +245,13 @@ def test_fuzzy_lexicon():
         assert lexicon.match(word) == (2.0, MISSPELLED)
     assert lexicon.match("trashing") == (3.0, STEM)
     assert not any(lexicon.match(word)[0] for word in ("", "stu", "stxpxd", "trash", "crown2x"))
+
+
+def test_terms_disguised_by_digits_and_signs():
+    lexicon = FuzzyLexicon({"stupid": 2.0, "idiot": 1.0, "trash*": 3.0})
+    # Made-up insults.
+    for text, places in {"you id1ot": [2], "st*pid, st@pid and stup!d": [1, 3, 6], "a.b-st*pid/x": [3], "id_iot": [1],
+                         "stupid-looking idiot": [0, 2], "stupid/idiot": [0, 1], "trash-bin": [], "st pid": [],
+                         'st"pid': [], "a1b": []}.items():
+        tokens, hits = find_terms(text, lexicon)
+        assert [at for at, _, _ in hits] == places, (text, tokens, hits)
