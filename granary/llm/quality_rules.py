@@ -2,12 +2,13 @@
 
 Labelled good documents show how many a cutoff would reject by mistake.  A
 cutoff is used only where an exact binomial bound keeps that share below the
-permitted risk, for every rule in every length stratum at once.
+permitted risk, for all rules together and in every length stratum at once.
 """
 
 from __future__ import annotations
 
-from math import exp, lgamma, log, log1p
+from bisect import bisect_left
+from math import ceil, exp, lgamma, log, log1p
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ STRATA = (0, 50, 200, 1000)
 RULES = ("symbol_share", "dup_line_share", "repeat_share", "word_length_gap")
 # Cutoffs are multiples of 1 / LEVELS, tried from the most lenient down.
 LEVELS = 50
+# Each rule's cutoff at every step of strictness, strictest first.  Ordinary text has next to no
+# symbols and word lengths close to the mean, so these two tighten faster; the last step rejects nothing.
+PATH = {"symbol_share": [max(0, 2 * step - LEVELS) for step in range(LEVELS)] + [LEVELS],
+        "dup_line_share": list(range(LEVELS + 1)),
+        "repeat_share": list(range(LEVELS + 1)),
+        "word_length_gap": [ceil(step / 3) for step in range(LEVELS)] + [LEVELS]}
 WINDOW = 5
 
 
@@ -104,31 +111,28 @@ def risk_bound(rejected: int, total: int, delta: float) -> float:
 
 def fit_cutoffs(measures: DataFrame, good: DataFrame, risk: float = 0.02,
                 delta: float = 0.05) -> dict[tuple[int, str], float]:
-    """The strictest safe cutoff per (stratum, rule); pairs without one are absent.
+    """The strictest safe cutoff per (stratum, rule); strata without one are absent.
 
-    ``good`` holds the ``doc_id`` of documents known to be good.  Cutoffs are
-    tested from lenient to strict and testing stops at the first failure, so a
-    rule needs no correction for its levels; ``delta`` and ``risk`` are divided
-    among the rules, and ``delta`` also among strata.  Only one count per
-    stratum, rule and level is collected.
+    ``good`` holds the ``doc_id`` of documents known to be good.  All rules of
+    a stratum tighten together along ``PATH`` and testing stops at the first
+    failure, so neither rules nor steps need a correction; only ``delta`` is
+    divided, among strata.  A stratum needs 217 good documents by default.
+    Only one count per stratum and step is collected.
     """
-    levels = [F.struct(F.lit(name).alias("rule"),
-                       F.ceil(value * LEVELS).cast("int").alias("level"))
-              for name, value in _rule_values().items()]
+    passed_at = [F.element_at(F.array(*[F.lit(bisect_left(PATH[name], level)) for level in range(LEVELS + 1)]),
+                              F.ceil(value * LEVELS).cast("int") + 1)
+                 for name, value in _rule_values().items()]
     counts = (measures.join(good.select("doc_id").distinct(), "doc_id", "left_semi")
-              .select(_stratum().alias("stratum"), F.inline(F.array(*levels)))
-              .groupBy("stratum", "rule", "level").count().collect())
-    share = delta / (len(RULES) * len(STRATA))
+              .groupBy(_stratum().alias("stratum"), F.greatest(*passed_at).alias("step")).count().collect())
     cutoffs = {}
     for stratum in range(len(STRATA)):
-        for rule in RULES:
-            seen = {r["level"]: r["count"] for r in counts if (r["stratum"], r["rule"]) == (stratum, rule)}
-            total = sum(seen.values())
-            for level in range(LEVELS, -1, -1):
-                rejected = sum(n for at, n in seen.items() if at > level)
-                if not total or risk_bound(rejected, total, share) > risk / len(RULES):
-                    break
-                cutoffs[stratum, rule] = level / LEVELS
+        seen = {r["step"]: r["count"] for r in counts if r["stratum"] == stratum}
+        total = sum(seen.values())
+        for step in range(LEVELS, -1, -1):
+            rejected = sum(n for at, n in seen.items() if at > step)
+            if not total or risk_bound(rejected, total, delta / len(STRATA)) > risk:
+                break
+            cutoffs.update({(stratum, rule): PATH[rule][step] / LEVELS for rule in RULES})
     return cutoffs
 
 

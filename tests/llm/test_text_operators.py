@@ -15,7 +15,7 @@ from granary.llm.language_id import fit_profiles, identify_languages, ngram_coun
 from granary.llm.license_scan import scan_licenses
 from granary.llm.packing import pack
 from granary.llm.pii import name_collisions, pseudonymise
-from granary.llm.quality_rules import risk_bound, text_measures
+from granary.llm.quality_rules import apply_rules, fit_cutoffs, risk_bound, text_measures
 from granary.llm.simhash_dedup import fingerprint_edges, simhash_components
 from granary.llm.toxicity import EXACT, MISSPELLED, STEM, FuzzyLexicon, find_terms
 
@@ -44,6 +44,15 @@ def test_risk_bound_is_exact():
     assert risk_bound(5, 5, 0.05) == 1.0
 
 
+def test_cutoffs_exist_from_217_good_documents(spark):
+    good, junk = "several quite ordinary words in one line of text number", "#### $$$$ words |||| with &&&& many <<<< signs >>>> here"
+    measures = text_measures(documents(spark, [f"{good} {i}" for i in range(217)] + [junk])).localCheckpoint()
+    labelled = measures.filter("doc_id < 217").select("doc_id")
+    assert fit_cutoffs(measures, labelled.filter("doc_id > 0")) == {}
+    kept = apply_rules(measures, fit_cutoffs(measures, labelled)).filter("kept")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(217))
+
+
 def _groups(edges, nodes):
     root = {n: n for n in nodes}
 
