@@ -384,8 +384,8 @@ def run_file_clustering(spark: SparkSession, tsv_path: str, output: str, model_p
                         limit: int | None = None) -> DataFrame:
     """File variant of the clustering job.
 
-    Reads the export as typed tab-separated text, keeps the usable numeric
-    columns, fills gaps with means in each column's own type (MLlib
+    Reads the export as typed tab-separated text, nutrient fields as doubles
+    with junk as NULL, keeps the usable numeric columns other than times, fills gaps with means in each column's own type (MLlib
     ``Imputer``), standardises, fits 11 clusters, and overwrites ``output``
     with ``code``, ``prediction`` and the filled, unscaled features as CSV.
     The whole fitted pipeline is saved to ``model_path``.  ``limit`` keeps
@@ -395,11 +395,14 @@ def run_file_clustering(spark: SparkSession, tsv_path: str, output: str, model_p
     from pyspark.ml.feature import Imputer, VectorAssembler
 
     from granary.functions.names import normalize_column_names
+    from granary.functions.numbers import to_double_or_null
     from granary.sinks.files import write_csv
     from granary.sources.files import read_tsv_inferred
 
     raw = normalize_column_names(read_tsv_inferred(spark, tsv_path, text_columns=("code",)))
-    verdicts = profiling.quality_filter(raw, max_missing, min_unique, exclude=KEYS)
+    raw = raw.withColumns({c: to_double_or_null(F.col(c).cast("string")) for c in raw.columns if c.endswith("_100g")})
+    times = tuple(c for c in raw.columns if c.endswith("_t"))
+    verdicts = profiling.quality_filter(raw, max_missing, min_unique, exclude=(*KEYS, *times))
     kept = [v.column for v in verdicts if v.passed]
     if not kept:
         raise ValueError("no numeric column passes the quality rules")

@@ -91,3 +91,12 @@ def test_duplicate_report_matches_python(spark, mid_root):
             want[code] = (len(recs), ",".join(c for c in measures if not same(old[c], new[c])))
     got = {r["code"]: (r["records"], r["changed"]) for r in P.duplicate_product_report(spark, mid_root).collect()}
     assert got == want and want
+
+
+def test_file_clustering_uses_nutrients_with_junk(spark, tmp_path):
+    # Made-up export with junk in a nutrient field.
+    lines = ["code\tcreated_t\tfat_100g\tsalt_100g"]
+    lines += [f"{i:04d}\t{1_700_000_000 + i}\t{'junk' if i == 5 else i % 17 + 0.5}\t{i % 13}" for i in range(60)]
+    (tmp_path / "export.tsv").write_text("\n".join(lines) + "\n")
+    found = P.run_file_clustering(spark, str(tmp_path / "export.tsv"), str(tmp_path / "out"), str(tmp_path / "model"))
+    assert found.columns == ["code", "prediction", "fat_100g", "salt_100g"] and found.count() == 60
