@@ -48,7 +48,8 @@ class PieceEncoder:
         self._score = {text: self._model.get_score(i) for text, i in self._ids.items()}
         if any(SPACE in text.lstrip(SPACE) or (text.startswith(2 * SPACE) and text.strip(SPACE)) for text in self._ids):
             raise ValueError("pieces that reach across words are not supported")
-        gaps = "".join(re.escape(chr(c)) for c in range(128) if chr(c) not in self._ids)
+        joining = {char for text in self._ids if len(text) > 1 for char in text}
+        gaps = "".join(re.escape(chr(c)) for c in range(128) if chr(c) not in joining)
         # A word with the spaces before it, spaces that no word follows, or a character that joins nothing.
         self._segments = re.compile(f"{SPACE}*[^{SPACE}{gaps}]+|{SPACE}+|[{SPACE}{gaps}]")
         self._pieces = ahocorasick.Automaton()
@@ -86,27 +87,28 @@ class PieceEncoder:
         pair = [self._text[first], self._text[second]]
         return self.merged("".join(pair)) == pair
 
-    def _longest(self, text: str, start: int) -> int | None:
-        return next(self._pieces.iter_long(text, start))[1] if start < len(text) else None
-
     def _backtrack(self, text: str) -> list[int]:
         """The pieces of a text all of whose characters are pieces."""
+        fits, sizes, shorter, longest = self._fits, self._size, self._shorter, self._pieces.iter_long
         failed = bytearray(len(text) // 8 + 1)
         taken: list[int] = []
-        at, piece = 0, self._longest(text, 0)
-        while at < len(text):
-            while piece is not None:
-                end = at + self._size[piece]
-                if not failed[end >> 3] >> (end & 7) & 1 and (not taken or self._fits(taken[-1], piece)):
-                    taken.append(piece)
-                    at, piece = end, self._longest(text, end)
-                    break
-                piece = self._shorter[piece]
-            else:
+        at, matches = 0, longest(text)
+        piece = next(matches)[1]
+        while True:
+            end = at + sizes[piece]
+            if not failed[end >> 3] >> (end & 7) & 1 and (not taken or fits(taken[-1], piece)):
+                taken.append(piece)
+                if end == len(text):
+                    return taken
+                # Without a match at hand, the search starts anew from this place.
+                matches = matches or longest(text, end)
+                at, piece = end, next(matches)[1]
+                continue
+            matches = None
+            while (piece := shorter[piece]) is None:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = taken.pop()
-                at, piece = at - self._size[piece], self._shorter[piece]
-        return taken
+                at -= sizes[piece]
 
     def _word(self, word: str) -> list[int]:
         if self._chars.issuperset(word):
