@@ -33,11 +33,25 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _rows_in_one_task(plan: str) -> list[str]:
+    """Single-partition exchanges, but for those that gather one partial aggregate from each task."""
+    lines = plan.splitlines()
+    return [line for line, below in zip(lines, lines[1:] + [""])
+            if "Exchange SinglePartition" in line and not ("Aggregate(keys=[]" in below and "partial_" in below)]
+
+
+def test_single_partition_exchanges_over_rows_are_found(spark):
+    from pyspark.sql import functions as F
+    rows = spark.range(100)
+    assert _rows_in_one_task(_plan(rows.repartition(4).selectExpr("row_number() over (order by id) as n")))
+    assert not _rows_in_one_task(_plan(rows.agg(F.sum("id"))))
+
+
 @pytest.mark.parametrize("name", sorted(ROW_QUERIES))
 def test_row_queries_stay_in_the_jvm_and_partitioned(spark, small_root, name):
     plan = _plan(ROW_QUERIES[name](spark, small_root))
     assert not any(op in plan for op in PYTHON_OPERATORS), plan
-    assert "SinglePartition" not in plan, plan
+    assert not _rows_in_one_task(plan), plan
 
 
 def test_scans_read_only_needed_columns(spark, small_root):
