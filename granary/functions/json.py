@@ -71,6 +71,11 @@ def number_or_null(v: Column, *keys: str) -> Column:
     return F.when(is_number(x), F.try_variant_get(x, "$", "double"))
 
 
+def allow_repeated_keys(spark) -> None:
+    """Let this session parse objects that repeat a key: valid JSON, of which the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_column_once(df, name: str, value: Column):
     """Add ``name`` computed once per row, however often later steps use it.
 
@@ -92,8 +97,9 @@ def with_document(df, name: str, text: Column):
 
     The parser stops after a first complete value.  Wrapping the text makes
     anything after it either invalid or a second element, so ``{} x`` and
-    ``{}{}`` give NULL.
+    ``{}{}`` give NULL.  Objects may repeat a key.
     """
+    allow_repeated_keys(df.sparkSession)
     wrapped = F.concat(F.lit('{"v":['), text, F.lit(f'],"{_END_KEY}":0}}'))
     outer = with_column_once(df, "__outer", F.try_parse_json(wrapped))
     fields = F.try_variant_get("__outer", "$", "map<string,variant>")

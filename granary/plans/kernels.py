@@ -14,7 +14,7 @@ from granary.functions.names import normalize_column_names as rename_columns
 from granary.operators.classifier import (MEASURES, QUICK_SETTINGS, BoostingSettings,
                                           accuracy, fit_classifier, predict)
 from granary.operators.split import split_sizes, stratified_split
-from granary.session import fresh_path, path_exists
+from granary.session import fresh_path, modified_at, path_exists
 from granary.sinks.files import read_csv_text, write_csv
 from granary.sinks.models import load_model, save_model
 from granary.sinks.tables import TableStore, with_serial_id
@@ -168,6 +168,11 @@ def table_reload(spark: SparkSession, root: str) -> DataFrame:
 _MODEL_CACHE: dict[tuple, str] = {}
 
 
+def _cache_key(spark: SparkSession, root: str) -> tuple:
+    table = f"{root.rstrip('/')}/{SEED_KERNELS}.parquet"
+    return id(spark), table, modified_at(spark, table)
+
+
 def train_and_store(spark: SparkSession, train: DataFrame, path: str,
                     settings: BoostingSettings = QUICK_SETTINGS) -> PipelineModel:
     """Fit the classifier on ``train`` and save it over any model at ``path``."""
@@ -181,10 +186,10 @@ def train_and_store(spark: SparkSession, train: DataFrame, path: str,
 def stored_classifier(spark: SparkSession, root: str) -> str:
     """Path of the classifier trained on the train split of ``root``'s kernels.
 
-    Training happens once per session and input folder; later calls load
-    the stored model.
+    Training happens once per session and version of the table; later calls
+    load the stored model.
     """
-    key = (id(spark), root.rstrip("/"))
+    key = _cache_key(spark, root)
     path = _MODEL_CACHE.get(key)
     if path and path_exists(spark, path):
         return path
@@ -207,7 +212,7 @@ def seed_classifier_train(spark: SparkSession, root: str) -> DataFrame:
     split = materialize_split(spark, kernels(spark, root))
     path = fresh_path(spark, "models", "classifier")
     model = train_and_store(spark, split.filter(F.col("split") == "train").drop("split"), path)
-    _MODEL_CACHE[(id(spark), root.rstrip("/"))] = path
+    _MODEL_CACHE[_cache_key(spark, root)] = path
     scored = accuracy(predict(model, split.filter(F.col("split") == "test"))).first()
     train_rows = split.filter(F.col("split") == "train").count()
     log.info("held-out accuracy %.4f on %d rows", scored["accuracy"], scored["rows"])

@@ -276,8 +276,8 @@ def product_clustering_table(spark: SparkSession, root: str) -> DataFrame:
     """The whole table clustering job; returns the stored rows of the run."""
     df = products(spark, root)
     store = _job_store(spark, "clustering-db")
-    _, result = run_clustering_job(spark, df, store, work_path(spark, "models", "clustering"))
-    return result
+    run_clustering_job(spark, df, store, work_path(spark, "models", "clustering"))
+    return store.read(PREDICTS_TABLE)
 
 
 def result_projection(spark: SparkSession, root: str) -> DataFrame:

@@ -143,6 +143,7 @@ def answer(model: PipelineModel, requests: DataFrame, key: str = "request_id",
 
 def expected_labels(requests: DataFrame, body: str = "body") -> DataFrame:
     """The body's ``Type`` as ``array<array<int>>``; an empty array when absent."""
+    J.allow_repeated_keys(requests.sparkSession)
     return requests.withColumn("expected", expected_labels_column(F.try_parse_json(F.col(body))))
 
 
@@ -193,6 +194,7 @@ def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
     are skipped.  A measure is NULL when absent or not a number; ``features``
     is NULL when absent or not an array, ``expected`` when ``Type`` is absent.
     """
+    J.allow_repeated_keys(spark)
     docs = (spark.read.option("pathGlobFilter", "*.json")
             .text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"),
                                  F.try_parse_json("value").alias("__v")))
