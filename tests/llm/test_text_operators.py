@@ -14,7 +14,7 @@ from granary.llm.decontamination import benchmark_matches
 from granary.llm.language_id import fit_profiles, identify_languages, ngram_counts
 from granary.llm.license_scan import scan_licenses
 from granary.llm.packing import pack
-from granary.llm.pii import name_collisions, pseudonymise
+from granary.llm.pii import collisions, pseudonymise
 from granary.llm.quality_rules import apply_rules, fit_cutoffs, risk_bound, text_measures
 from granary.llm.simhash_dedup import fingerprint_edges, simhash_components
 from granary.llm.toxicity import EXACT, MISSPELLED, STEM, FuzzyLexicon, find_terms
@@ -147,8 +147,8 @@ def test_personal_data_is_replaced_consistently(spark):
         assert secret not in rows[0]
     mails = re.findall(r"\S+@example\.org", rows[0])
     assert len(set(m.strip(",") for m in mails)) == 1 and re.search(r"\+\d \(\d{3}\) \d{3}-\d{4}", rows[0])
-    numbers = documents(spark, [f"{n:013d}" for n in range(3000)])
-    assert pseudonymise(numbers, "k").select("text").distinct().count() == 3000
+    numbers = documents(spark, [f"{n:09d}" for n in range(3000)]).withColumn("text", F.concat(F.lit("+49 "), "text"))
+    assert pseudonymise(numbers, "k").filter("text like '+49 %'").select("text").distinct().count() == 3000
 
 
 def test_people_keep_apart_and_whole_names_go(spark):
@@ -163,7 +163,7 @@ def test_people_keep_apart_and_whole_names_go(spark):
     assert new[6] == f"I met Mr {family}. Then I left." and new[8] == f"Mr {family} I think"
     assert re.fullmatch(r"Mr \w{3,}\. said", new[7]) and len(new[10].split()) == 2
     many = documents(spark, [f"Mr {chr(65 + i % 26)}{chr(97 + i // 26)} Smith" for i in range(600)])
-    assert name_collisions(many, "k", 4) > 0
+    assert collisions(many, "k", 4) > 0
     assert pseudonymise(many, "k").select("text").distinct().count() == 600
     assert pseudonymise(documents(spark, ["Mr" + " Smith" * 50_000]), "k").first()["text"].count(" ") == 2
 
