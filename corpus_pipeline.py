@@ -6,47 +6,57 @@ before the next stage reads it.  All but the last keep the documents' columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.decontamination import benchmark_matches
 from granary.llm.packing import pack_documents
-from granary.llm.pii import pseudonymise
+from granary.llm.pii import pseudonymise, surrogate_key
 from granary.llm.simhash_dedup import simhash_components
 from granary.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from granary.session import fresh_path, shared_root
 
 
+def _text_key(docs: DataFrame) -> Column:
+    return F.md5(F.coalesce(docs["text"], F.lit("")))
+
+
+def _by_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of the text as id, since ids may be missing or repeated."""
+    return docs.withColumn("doc_id", _text_key(docs))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the texts whose hashes are the ids of ``rejected``."""
+    texts = rejected.select("doc_id").distinct()
+    return docs.join(texts, _text_key(docs) == texts["doc_id"], "left_anti")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit."""
     shared_root(spark)
     model = fit_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return _without(docs, score_toxicity(docs, *model).filter(F.col("score") >= TOXIC_SCORE))
+    return _without(docs, score_toxicity(_by_text(docs), *model).filter(F.col("score") >= TOXIC_SCORE))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id.
-
-    Rows that repeat an id are reduced to one.  Rows without an id stay.
-    """
-    kept = _without(docs, simhash_components(docs).filter("doc_id <> component_id"))
-    repeated = kept.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return _without(kept, repeated).unionByName(once.select(docs.columns))
+    """One document of each near-duplicate group; missing and empty texts form one group."""
+    kept = _without(docs, simhash_components(_by_text(docs)).filter("doc_id <> component_id"))
+    # Only copies of one text are left; few texts have any.
+    keyed = kept.withColumn("text_key", _text_key(kept))
+    repeated = keyed.groupBy("text_key").count().filter("count > 1").select("text_key")
+    once = keyed.join(repeated, "text_key", "left_semi").dropDuplicates(["text_key"])
+    return keyed.join(repeated, "text_key", "left_anti").unionByName(once).select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return _without(docs, benchmark_matches(docs, spark.read.parquet(f"{root}/benchmark.parquet")))
+    return _without(docs, benchmark_matches(_by_text(docs), spark.read.parquet(f"{root}/benchmark.parquet")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    return pseudonymise(docs, key="corpus").withColumn(
+    return pseudonymise(docs, surrogate_key(spark)).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
