@@ -31,10 +31,15 @@ def unescape(text: str) -> str:
 
 
 class PartFlattener:
-    """Visits the parts of a message in order and collects text, attachments and token counts."""
+    """Visits the parts of a message in order and collects text, attachments and token counts.
+
+    Neighbouring text parts are escaped as one text, since a control string
+    could be split between them.
+    """
 
     def __init__(self):
-        self.pieces: list[str] = []
+        self._pieces: list[str] = []
+        self._open_text: list[str] = []
         self.attachments: list[str] = []
         self.tokens = 0
 
@@ -42,15 +47,25 @@ class PartFlattener:
         kind = part["kind"] or "text"
         if kind == "text":
             text = part["text"] or ""
-            self.pieces.append(escape(text))
+            self._open_text.append(text)
             self.tokens += len(text.split())
         elif kind in TOKENS_PER_UNIT:
-            self.pieces.append(f"<|{kind}|>")
+            self._close_text()
+            self._pieces.append(f"<|{kind}|>")
             self.attachments.append(part["uri"] or "")
             self.tokens += TOKENS_PER_UNIT[kind] * (part["units"] or 1)
         else:
             raise ValueError(f"unknown content part: {kind}")
 
+    def _close_text(self) -> None:
+        self._pieces.append(escape("".join(self._open_text)))
+        self._open_text.clear()
+
+    def body(self) -> str:
+        """The flattened message."""
+        self._close_text()
+        return "".join(self._pieces)
+
 
 def text_part(text: Column) -> Column:
     """A message's content as one text part."""
@@ -63,7 +78,8 @@ def format_turns(turns: DataFrame) -> DataFrame:
     Adds ``segment``, ``loss_start`` and ``loss_end`` (code points within the
     segment; equal unless the role is ``assistant``), ``attachments`` in the
     order of their placeholders, and ``n_tokens``.  NULL text is empty text and
-    a NULL role an empty role; unknown part kinds raise an error.
+    a NULL role an empty role; unknown part kinds raise an error.  Rows that share
+    a turn number follow each other in the order of their formatted text.
     """
     keys = [turns.schema[name] for name in ("conv_id", "turn")]
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in keys] + [
@@ -77,7 +93,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
                 for part in parts or []:
                     flat.visit({"uri": None, "units": None, **part})
                 head = f"{START}{escape(role or '').replace(chr(10), ' ')}\n"
-                body = "".join(flat.pieces)
+                body = flat.body()
                 stop = len(head) + (len(body) if role == "assistant" else 0)
                 rows.append((head + body + END + "\n", len(head), stop, flat.attachments, flat.tokens))
             kinds = (pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64())

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.session import fresh_path, shared_root
+
 
 def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int) -> tuple[list[int], list[int]]:
     """Bin and start offset of each item, taken in the given order.
@@ -49,23 +51,29 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int) -
 
 
 def pack(docs: DataFrame, length: str, source: str = "source", cluster: str = "cluster",
-         capacity: int = 2048, shard_bins: int = 1024) -> DataFrame:
+         capacity: int = 2048, shard_bins: int = 1024, shard_parts: int = 8192) -> DataFrame:
     """``doc_id, piece, shard, bin, start, length`` of every document part.
 
     Documents above ``capacity`` are cut into full sequences and a rest.
-    Parts are dealt by hash into shards of about ``shard_bins`` sequences,
-    packed independently, so neither a task nor a source can grow without
-    bound.  Documents without words have one row with NULL ``bin``.  NULL
+    Parts are dealt by hash into shards of about ``shard_bins`` full sequences
+    and at most about ``shard_parts`` parts, packed independently.  So the search
+    for a place stays short, also among many short documents of one source.  Documents without words have one row with NULL ``bin``.  NULL
     sources and clusters conflict with nothing.
     """
     rows = docs.select("doc_id", F.coalesce(F.col(length), F.lit(0)).cast("long").alias("total"),
                        F.col(source).cast("string").alias("source"), F.col(cluster).cast("string").alias("cluster"))
-    total = rows.agg(F.sum("total")).first()[0] or 0
-    shards = max(1, -(-total // (capacity * shard_bins)))
+    spark = docs.sparkSession
+    shared_root(spark)
+    path = fresh_path(spark, "packing")
+    rows.write.parquet(path)
+    # Numbers of stored rows do not change, and tell copies of a row apart.
+    rows = spark.read.parquet(path).withColumn("row", F.monotonically_increasing_id())
+    words, count = rows.agg(F.sum("total"), F.sum(F.greatest(F.lit(1), F.ceil(F.col("total") / capacity)))).first()
+    shards = max(1, -(-(words or 0) // (capacity * shard_bins)), -(-(count or 0) // shard_parts))
     last = F.greatest(F.lit(0), F.ceil(F.col("total") / capacity) - 1)
     parts = (rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("piece"))
              .withColumn("length", F.least(F.lit(capacity), F.col("total") - F.col("piece") * capacity))
-             .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "total", "cluster"), F.lit(shards))))
+             .withColumn("shard", F.pmod(F.xxhash64("row", "piece"), F.lit(shards))))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece long, shard long, bin long, start long, length long"
 
     def pack_shard(pdf: pd.DataFrame) -> pd.DataFrame:
