@@ -74,7 +74,7 @@ def validate_requests(spark: SparkSession, root: str) -> DataFrame:
     return validate_requests_df(requests_table(spark, root))
 
 
-def _records(rec: str = "__rec"):
+def record_measures(rec: str = "__rec"):
     """The seven measures of an exploded record under their table names."""
     return [J.number_or_null(F.col(rec), k).alias(KEY_TO_COLUMN[k]) for k in RECORD_KEYS]
 
@@ -83,7 +83,7 @@ def explode_records(valid: DataFrame, key: str = "request_id") -> DataFrame:
     """One row per record of each valid request: key, position, the seven measures."""
     rows = valid.filter(F.col("status") == 200).select(
         key, F.posexplode("__features").alias("__pos", "__rec"))
-    return rows.select(key, "__pos", *_records())
+    return rows.select(key, "__pos", *record_measures())
 
 
 def gather_predictions(scored: DataFrame, key: str = "request_id",
@@ -122,7 +122,7 @@ def answer(model: PipelineModel, requests: DataFrame, key: str = "request_id",
     if with_expected:
         rows = rows.withColumn("__exp", F.when(F.col("__pos") == 0, F.col("__exp")))
     scored = model.transform(rows.select(key, "status", "__pos", *(["__exp"] if with_expected else []),
-                                         *_records()))
+                                         *record_measures()))
     ok = F.col("status") == 200
     aggs = [F.max("status").alias("status"),
             F.array_sort(F.collect_list(F.when(ok, F.struct("__pos", F.col("prediction").alias("p")))))

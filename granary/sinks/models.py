@@ -8,6 +8,9 @@ reads the new model.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from granary.session import read_text_file, write_text_file
 
 _LOADED: dict[str, PipelineModel] = {}
 
@@ -25,3 +28,17 @@ def load_model(path: str, reuse: bool = True) -> PipelineModel:
     model = PipelineModel.load(path)
     _LOADED[path] = model
     return model
+
+
+def serve_model(spark: SparkSession, service: str, path: str) -> None:
+    """Put the model stored at ``path`` into service.
+
+    Only a small file that names it is replaced, after the model is complete,
+    so a service that loads its model meanwhile gets the old or the new one.
+    """
+    write_text_file(spark, f"{service}.path", path)
+
+
+def served_path(spark: SparkSession, service: str) -> str:
+    """Where the model in service is stored."""
+    return read_text_file(spark, f"{service}.path")
