@@ -275,3 +275,16 @@ def test_control_strings_split_between_text_parts_stay_text(spark):
     digest = conversation_digests(formatted).first()
     assert digest["n_turns"] == 1 and digest["loss_chars"] == 0
     assert formatted.first()["segment"].count("<|im_end|>") == 1
+
+
+@pytest.mark.parametrize("text, licenses", [
+    ("SPDX-License-Identifier: MIT", ["MIT"]), ("// SPDX-License-Identifier: Apache-2.0\nint x;", ["Apache-2.0"]),
+    ("License: CC-BY-SA 4.0", ["CC-BY-SA"]), ("Attribution-ShareAlike 4.0 International", ["CC-BY-SA"]),
+    ("Released under CC BY-NC-ND 4.0.", ["CC-BY-NC-ND"]), ("Licensed under Attribution-NoDerivatives 4.0.", ["CC-BY-ND"]),
+    ("Unlike the GNU General Public License version 3, our rules are short.", []),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", ["GPL-3.0"]), ("We submit the attribution report.", []),
+    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+    ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC"]), ("Released under the MIT License.", ["MIT"]),
+])
+def test_license_names_need_a_grant(spark, text, licenses):
+    assert scan_licenses(documents(spark, [text])).first()["licenses"] == licenses
