@@ -35,7 +35,7 @@ NAMES = {
 }
 # A name counts where something is licensed under it, after a licence tag, or as the title of the licence's text.
 _GRANT = (r"(?:licen[sc]ed|released|available|distribute[ds]?|published|provided|covered|modify|used?)\b.{0,120}?\bunder\b"
-          r"|under the terms|\blicen[sc]e(?:-identifier)? ?:")
+          r"|(?:under|subject to) the terms|\blicen[sc]e(?:-identifier)? ?:")
 _TITLE = r"^\W*(?:creative commons )?(?:%s)(?!.* (?:is|are|was|has|can|does|requires) )"
 # Known sentences of licence texts, written likewise.
 SENTENCES = {
