@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from granary.llm.batches import map_texts
 
 UNKNOWN = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Numbers that are no decimal digits, such as fractions and Roman numerals, count as word characters in patterns.
+_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 # An n-gram's code points side by side in one integer, which sorts like the text.
 _BITS = 21
 _SPACE = 32

@@ -288,3 +288,8 @@ def test_control_strings_split_between_text_parts_stay_text(spark):
 ])
 def test_license_names_need_a_grant(spark, text, licenses):
     assert scan_licenses(documents(spark, [text])).first()["licenses"] == licenses
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rows = identify_languages(documents(spark, ["½ ² Ⅷ ① 12 _", None, "", "½a"]), {"xx": [int(g) for g in ngram_counts("a")[0]]})
+    assert [r["lang_pred"] for r in rows.orderBy("doc_id").collect()] == ["und", "und", "und", "xx"]
