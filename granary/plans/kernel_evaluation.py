@@ -1,4 +1,4 @@
-"""Judging the kernel classifier: honest predictions, drift of requests, and retraining on their labels."""
+"""Judging the kernel classifier: honest predictions, drift of requests, retraining and choice of settings."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from granary.operators.drift import drift, long_measures
 from granary.operators.folds import grouped_folds
 from granary.plans import kernels as K
 from granary.plans import requests as R
-from granary.session import fresh_path
+from granary.session import fresh_path, work_path
 from granary.sinks.models import load_model, save_model, serve_model, served_path
 
 log = logging.getLogger(__name__)
@@ -138,3 +138,45 @@ def retrain_with_request_labels(spark: SparkSession, root: str) -> DataFrame:
     side = lambda name: split.filter(F.col("split") == name).drop("split")
     return challenge(spark, champion, side("train"), spark.read.parquet(path), side("test"),
                      fresh_path(spark, "service", "classifier"))
+
+
+# ------------------------------------------------------------ choice of settings
+
+DEPTHS = (3, 5, 7)
+RATES = (0.01, 0.1, 0.3)
+SEARCH_ROUNDS = 8
+
+
+def search_settings(train: DataFrame, test: DataFrame, model_path: str, depths=DEPTHS, rates=RATES,
+                    rounds: int = SEARCH_ROUNDS, parallel: int = 3) -> DataFrame:
+    """Compare tree depths and learning rates on a fifth of ``train``, and store the best classifier.
+
+    The best one, with the smaller depth and then rate of equals, learns again
+    from all of ``train`` and is judged on ``test``, which plays no part in the choice.
+    """
+    spark = train.sparkSession
+    split = K.materialize_split(spark, train)
+    learn, validate = (split.filter(F.col("split") == side).drop("split") for side in ("train", "test"))
+    tried = [BoostingSettings(rounds, depth, rate, K.SEED) for depth in depths for rate in rates]
+
+    def judge(settings: BoostingSettings) -> float:
+        return float(accuracy(predict(fit_classifier(learn, K.LABEL, MEASURES, settings), validate)).first()["accuracy"])
+
+    with ThreadPool(parallel) as pool:
+        scores = dict(zip(tried, pool.map(inheritable_thread_target(spark)(judge), tried)))
+    best = min(tried, key=lambda s: (-scores[s], s.max_depth, s.step_size))
+    final = K.train_and_store(spark, train, model_path, best)
+    tested = float(accuracy(predict(final, test)).first()["accuracy"])
+    for s in tried:
+        if s == best or (s.max_depth, s.step_size) == (QUICK_SETTINGS.max_depth, QUICK_SETTINGS.step_size):
+            log.info("%s settings %s: validation accuracy %.4f", "chosen" if s == best else "configured", s, scores[s])
+    return spark.createDataFrame(
+        [(s.max_depth, s.step_size, rounds, scores[s], s == best, tested if s == best else None) for s in tried],
+        "depth int, learning_rate double, rounds int, validation_accuracy double, chosen boolean, test_accuracy double")
+
+
+def classifier_settings_search(spark: SparkSession, root: str) -> DataFrame:
+    """Which tree depth and learning rate predict the kernel variety best."""
+    split = K.materialize_split(spark, K.kernels(spark, root))
+    side = lambda name: split.filter(F.col("split") == name).drop("split")
+    return search_settings(side("train"), side("test"), work_path(spark, "models", "tuned-classifier"))
