@@ -109,14 +109,26 @@ def risk_bound(rejected: int, total: int, delta: float) -> float:
     return high
 
 
+def merged_strata(good: list[int], needed: int) -> list[list[int]]:
+    """Neighbouring strata joined until each group has ``needed`` good documents, if there are as many."""
+    groups, current = [], []
+    for stratum in range(len(good)):
+        current.append(stratum)
+        if sum(good[s] for s in current) >= needed:
+            groups.append(current)
+            current = []
+    return [*groups[:-1], [*groups[-1], *current]] if groups else [current]
+
+
 def fit_cutoffs(measures: DataFrame, good: DataFrame, risk: float = 0.02,
                 delta: float = 0.05) -> dict[tuple[int, str], float]:
-    """The strictest safe cutoff per (stratum, rule); strata without one are absent.
+    """The strictest safe cutoff per (stratum, rule); empty without enough good documents.
 
     ``good`` holds the ``doc_id`` of documents known to be good.  All rules of
     a stratum tighten together along ``PATH`` and testing stops at the first
     failure, so neither rules nor steps need a correction; only ``delta`` is
-    divided, among strata.  A stratum needs 217 good documents by default.
+    divided, among strata.  A stratum needs 217 good documents by default; one
+    with fewer is joined with its neighbour, and the bound holds for both together.
     Only one count per stratum and step is collected.
     """
     passed_at = [F.element_at(F.array(*[F.lit(bisect_left(PATH[name], level)) for level in range(LEVELS + 1)]),
@@ -124,15 +136,16 @@ def fit_cutoffs(measures: DataFrame, good: DataFrame, risk: float = 0.02,
                  for name, value in _rule_values().items()]
     counts = (measures.join(good.select("doc_id").distinct(), "doc_id", "left_semi")
               .groupBy(_stratum().alias("stratum"), F.greatest(*passed_at).alias("step")).count().collect())
+    each = delta / len(STRATA)
+    totals = [sum(r["count"] for r in counts if r["stratum"] == stratum) for stratum in range(len(STRATA))]
     cutoffs = {}
-    for stratum in range(len(STRATA)):
-        seen = {r["step"]: r["count"] for r in counts if r["stratum"] == stratum}
-        total = sum(seen.values())
+    for group in merged_strata(totals, ceil(log(each) / log1p(-risk))):
+        total = sum(totals[stratum] for stratum in group)
         for step in range(LEVELS, -1, -1):
-            rejected = sum(n for at, n in seen.items() if at > step)
-            if not total or risk_bound(rejected, total, delta / len(STRATA)) > risk:
+            rejected = sum(r["count"] for r in counts if r["stratum"] in group and r["step"] > step)
+            if not total or risk_bound(rejected, total, each) > risk:
                 break
-            cutoffs.update({(stratum, rule): PATH[rule][step] / LEVELS for rule in RULES})
+            cutoffs.update({(stratum, rule): PATH[rule][step] / LEVELS for stratum in group for rule in RULES})
     return cutoffs
 
 

@@ -157,12 +157,12 @@ def labelled_sample(labels: DataFrame, sample_rows: int = 30_000) -> DataFrame:
 
 
 def fit_lexicon(docs: DataFrame, sample: DataFrame, min_precision: float = 0.85,
-                min_evidence: float = 12.0, max_terms: int = 5_000) -> dict[str, float]:
+                min_evidence: float = 12.0) -> dict[str, float]:
     """Terms and stems that mark toxic documents, with their weights.
 
     A term's log-likelihood ratio against chance must reach ``min_evidence``,
-    so rare words do not enter by luck.  The lexicon holds the ``max_terms``
-    terms found in most toxic documents.
+    so rare words do not enter by luck.  All such terms are taken: the sample
+    bounds their number.
     """
     seen = sample.agg(F.avg("toxic")).first()[0]
     if not seen or seen == 1:
@@ -189,8 +189,7 @@ def fit_lexicon(docs: DataFrame, sample: DataFrame, min_precision: float = 0.85,
              .filter(F.col("share") >= min_precision)
              .filter(F.col("toxic") * F.log(F.col("share") / chance) + F.when(F.col("clean") > 0,
                      F.col("clean") * F.log((1 - F.col("share")) / (1 - chance))).otherwise(0.0)
-                     >= min_evidence)
-             .orderBy(F.desc("toxic"), "term").limit(max_terms))
+                     >= min_evidence))
     return {row["term"]: log((row["toxic"] + row["clean"] + 1) / (row["clean"] + 0.5)) / 2
             for row in found.collect()}
 

@@ -46,7 +46,7 @@ def test_risk_bound_is_exact():
 
 def test_cutoffs_exist_from_217_good_documents(spark):
     good, junk = "several quite ordinary words in one line of text number", "#### $$$$ words |||| with &&&& many <<<< signs >>>> here"
-    measures = text_measures(documents(spark, [f"{good} {i}" for i in range(217)] + [junk])).localCheckpoint()
+    measures = text_measures(documents(spark, [f"{good} {i}" for i in range(217)] + [junk]))
     labelled = measures.filter("doc_id < 217").select("doc_id")
     assert fit_cutoffs(measures, labelled.filter("doc_id > 0")) == {}
     kept = apply_rules(measures, fit_cutoffs(measures, labelled)).filter("kept")
