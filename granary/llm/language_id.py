@@ -21,6 +21,7 @@ UNKNOWN = "und"
 # Numbers that are no decimal digits, such as fractions and Roman numerals, count as word characters in patterns.
 _NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 _LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+_LETTERS_AND_NUMBERS = re.compile(r"[^\W\d_]+")
 # An n-gram's code points side by side in one integer, which sorts like the text.
 _BITS = 21
 _SPACE = 32
@@ -28,9 +29,15 @@ _SPACE = 32
 _HELD_GRAMS = 1_000_000
 
 
+def letter_words(text: str) -> list[str]:
+    """The runs of letters in a text; the slower pattern is used only where such numbers occur."""
+    words = _LETTERS_AND_NUMBERS.findall(text)
+    return words if not words or "".join(words).isalpha() else _LETTERS.findall(text)
+
+
 def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of the 1- to 3-letter n-grams of all words, with word edges as spaces."""
-    words = _LETTERS.findall((text or "").lower())
+    words = letter_words((text or "").lower())
     if not words:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     chars = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), dtype="<u4").astype(np.int64)
