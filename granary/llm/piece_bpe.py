@@ -11,9 +11,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import groupby
+from itertools import chain, groupby
 
 import ahocorasick
 import pyarrow as pa
@@ -25,7 +26,23 @@ from granary.llm.batches import map_texts
 SPACE = "▁"
 _STRAY = re.compile("[\udc80-\udcff]")
 # Longer words are encoded each time, so that the memory for known words is bounded.
-_KEPT_CHARS = 64
+_KEPT_CHARS, _KEPT_SEGMENTS = 64, 1 << 19
+
+
+class _KnownSegments(dict):
+    """The ids of segments, found when first asked for; starts anew when full."""
+
+    def __init__(self, find: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self._find = find
+
+    def __missing__(self, segment: str) -> tuple[int, ...]:
+        ids = self._find(segment)
+        if len(segment) <= _KEPT_CHARS:
+            if len(self) >= _KEPT_SEGMENTS:
+                self.clear()
+            self[segment] = ids
+        return ids
 
 
 class PieceEncoder:
@@ -61,7 +78,8 @@ class PieceEncoder:
         self._shorter = {i: next((self._ids[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self._ids), None)
                          for text, i in self._ids.items()}
         self._fits = lru_cache(1 << 20)(self._fits)
-        self._known_segment = lru_cache(1 << 19)(self._segment)
+        self._known = _KnownSegments(self._segment)
+        self._numerals = list(map(str, everything))
 
     def merged(self, text: str) -> list[str]:
         """The pieces of ``text`` by merging the best pair again and again, leftmost first."""
@@ -90,13 +108,13 @@ class PieceEncoder:
     def _backtrack(self, text: str) -> list[int]:
         """The pieces of a text all of whose characters are pieces."""
         fits, sizes, shorter, longest = self._fits, self._size, self._shorter, self._pieces.iter_long
-        failed = bytearray(len(text) // 8 + 1)
+        failed = bytearray(len(text) + 1)
         taken: list[int] = []
         at, matches = 0, longest(text)
         piece = next(matches)[1]
         while True:
             end = at + sizes[piece]
-            if not failed[end >> 3] >> (end & 7) & 1 and (not taken or fits(taken[-1], piece)):
+            if not failed[end] and (not taken or fits(taken[-1], piece)):
                 taken.append(piece)
                 if end == len(text):
                     return taken
@@ -106,7 +124,7 @@ class PieceEncoder:
                 continue
             matches = None
             while (piece := shorter[piece]) is None:
-                failed[at >> 3] |= 1 << (at & 7)
+                failed[at] = 1
                 piece = taken.pop()
                 at -= sizes[piece]
 
@@ -134,14 +152,21 @@ class PieceEncoder:
 
     def encode(self, text: str | None) -> list[int]:
         """The ids of a whole text, without start and end; none for NULL and empty texts."""
-        ids: list[int] = []
-        for segment in self._segments.findall(self._model.normalize(text or "")):
-            ids += self._known_segment(segment) if len(segment) <= _KEPT_CHARS else self._segment(segment)
-        return ids
+        segments = self._segments.findall(self._model.normalize(text or ""))
+        return list(chain.from_iterable(map(self._known.__getitem__, segments)))
+
+    def numerals(self, ids: list[int]) -> str:
+        """The decimal ids, joined by one space."""
+        return " ".join(map(self._numerals.__getitem__, ids))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``: control pieces vanish, byte pieces join to characters."""
-        runs = [list(run) for control, run in groupby(ids, self._control.__contains__) if not control]
+        closed = bool(ids) and ids[-1] in self._control
+        inner = ids[:-1] if closed else ids
+        if self._control.isdisjoint(inner):
+            runs = [inner] if inner else []
+        else:
+            runs = [list(run) for control, run in groupby(inner, self._control.__contains__) if not control]
         text = "".join(map(self._characters, runs))
         return text[1:] if runs and runs[0][0] in self._spaced else text
 
@@ -173,7 +198,7 @@ def piece_digests(docs: DataFrame, model_path: str) -> DataFrame:
 
         def digests(text: str | None) -> tuple:
             ids = [*model.encode(text), model.end_id]
-            return (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+            return (len(ids), hashlib.sha256(model.numerals(ids).encode()).hexdigest(),
                     hashlib.sha256(model.decode(ids).encode("utf-8")).hexdigest())
         return digests
     return map_texts(docs, make, [("n_tokens", pa.int64(), "long"), ("ids_sha256", pa.string(), "string"),

@@ -9,6 +9,7 @@ import random
 import pytest
 import sentencepiece
 
+from granary.llm import piece_bpe
 from granary.llm.piece_bpe import PieceEncoder, piece_digests
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -31,6 +32,15 @@ def test_ids_equal_the_library_on_odd_and_random_texts(pair):
         assert ours.decode(ids) == theirs.decode(ids), repr(text)
 
 
+def test_known_segments_stay_few_and_right(pair, monkeypatch):
+    monkeypatch.setattr(piece_bpe, "_KEPT_SEGMENTS", 3)
+    ours = PieceEncoder(MODEL)
+    for text in ["one two three four five one two", "x" * 100 + " two", "six seven eight two one"]:
+        assert ours.encode(text) == pair[1].encode(text)
+        assert len(ours._known) <= 3 and max(map(len, ours._known)) <= 64
+    assert ours.numerals([0, 2, 31999]) == "0 2 31999" and ours.numerals([]) == ""
+
+
 def test_any_ids_decode_as_in_the_library(pair):
     ours, theirs = pair
     pick = random.Random(6)
